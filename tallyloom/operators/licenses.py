@@ -24,9 +24,16 @@ def parse_license_lines(df: DataFrame, col: str = "line", keep: Sequence[str] =
     flags ``available_ok``, ``total_ok``.
     """
     line = F.col(col)
-    fields = lic.fields_of(line)
-    parsed = df.select(*keep, line.alias("_line"), fields.alias("_f")).where(
-        lic.is_license_line(F.col("_line"), F.col("_f"))
+    # The marker test reaches the Parquet scan as a pushed filter.  The split
+    # is produced by a generator so that Catalyst does not copy it into each
+    # later predicate: it runs once per line.
+    split_once = F.inline(
+        F.array(F.struct(*[F.col(c) for c in keep], line.alias("_line"), lic.fields_of(line).alias("_f")))
+    )
+    parsed = (
+        df.where(line.contains(lic.LICENSE_MARKER))
+        .select(split_once)
+        .where(F.size("_f") == lic.FIELD_COUNT)
     )
     f = F.col("_f")
     avail_raw = lic.field(f, lic.AVAILABLE)
