@@ -1,0 +1,76 @@
+"""A stored table updated by whole-batch merges, with a commit log.
+
+Each merge writes the complete new table to a fresh version folder and then
+appends ``(version, batch_id)`` to the commit log; the log append is the
+commit.  Readers take the newest logged version, so a merge that stopped
+halfway is invisible and is simply redone (its version folder is rewritten).
+A batch id already in the log is skipped, which makes re-applying a merged
+batch a no-op, and a restarted loader resumes after the last logged batch.
+
+New versions are written beside the old one, never over it, so a merge can
+read the current version while writing the next.  Old versions can be
+removed by the owner once no reader needs them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType(), False), T.StructField("batch_id", T.StringType(), False)]
+)
+
+
+class VersionedTable:
+    """A Parquet table under ``root`` with numbered versions and a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/log"
+
+    def data_path(self, version: int) -> str:
+        return f"{self.root}/data/v{version:012d}"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def is_applied(self, batch_id: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first commit)."""
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.data_path(version))
+
+    def merge(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Apply ``merge(current) -> new table`` as batch ``batch_id``; False if already applied."""
+        if self.is_applied(batch_id):
+            return False
+        version = (self.latest_version() or 0) + 1
+        new = merge(self.read()).select(*self.schema.fieldNames())
+        new.write.mode("overwrite").parquet(self.data_path(version))
+        entry = self.spark.createDataFrame([(version, batch_id)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
