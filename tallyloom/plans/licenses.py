@@ -274,3 +274,18 @@ SELECT DISTINCT line_id, host, shipped_at, log_time::TIMESTAMP AS log_time,
 FROM p WHERE log_time IS NOT NULL
   AND epoch_us(shipped_at) - epoch_us(log_time) > 3600000000
 """
+
+
+def license_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean seats in use per package and calendar date (the forecast's history)."""
+    from tallyloom.operators.forecast import daily_in_use
+
+    samples = _samples(spark, tables_dir, extra=["day_field"])
+    return daily_in_use(lic.samples_by_date(samples))
+
+
+def license_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seats in use per package for the 28 days after its last logged day."""
+    from tallyloom.operators.forecast import forecast
+
+    return forecast(license_demand_daily(spark, tables_dir), horizon=28)
