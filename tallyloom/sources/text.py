@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``file``, ``content`` (whole text)."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     return whole.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
 
 
