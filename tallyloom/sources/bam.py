@@ -40,8 +40,11 @@ CIGAR_OPS = "MIDNSHP=X"
 SEQ_CODES = "=ACMGRSVTWYHKDBN"
 
 BAM_MAGIC = b"BAM\x01"
-BGZF_HEADER = struct.Struct("<4BI2BH")
-RECORD_FIXED = struct.Struct("<iiBBHHHiiii")
+# Fixed parts as struct formats (plain strings, so they travel with the task).
+BGZF_HEADER = "<4BI2BH"
+BGZF_HEADER_SIZE = struct.calcsize(BGZF_HEADER)
+RECORD_FIXED = "<iiBBHHHiiii"
+RECORD_FIXED_SIZE = struct.calcsize(RECORD_FIXED)
 BATCH_ROWS = 8192
 # Record ids are file_index * RECORD_ID_STRIDE + ordinal within the file.
 RECORD_ID_STRIDE = 1 << 40
@@ -71,13 +74,13 @@ class BgzfReader:
         self.ended = False
 
     def _next_block(self) -> bool:
-        head = self.raw.read(BGZF_HEADER.size)
+        head = self.raw.read(BGZF_HEADER_SIZE)
         if not head:
             self.ended = True
             return False
-        if len(head) < BGZF_HEADER.size:
+        if len(head) < BGZF_HEADER_SIZE:
             raise BamFormatError("truncated BGZF block header")
-        id1, id2, cm, flg, _mtime, _xfl, _os, xlen = BGZF_HEADER.unpack(head)
+        id1, id2, cm, flg, _mtime, _xfl, _os, xlen = struct.unpack(BGZF_HEADER, head)
         if (id1, id2, cm) != (31, 139, 8) or not flg & 4:
             raise BamFormatError("not a BGZF block")
         extra = self.raw.read(xlen)
@@ -92,7 +95,7 @@ class BgzfReader:
             i += 4 + slen
         if block_size is None:
             raise BamFormatError("BGZF block without a BC subfield")
-        rest = block_size - BGZF_HEADER.size - xlen
+        rest = block_size - BGZF_HEADER_SIZE - xlen
         body = self.raw.read(rest)
         if len(body) < rest:
             raise BamFormatError("truncated BGZF block")
@@ -159,9 +162,9 @@ def _read_group(tags: bytes) -> str | None:
 def decode_record(data: bytes, refs: list[tuple[str, int]]) -> tuple:
     """One record body (after its size) as table fields, positions 1-based."""
     (ref_id, pos, l_name, mapq, _bin, n_cigar, flag, l_seq, mate_id, mate_pos, tlen) = (
-        RECORD_FIXED.unpack_from(data, 0)
+        struct.unpack_from(RECORD_FIXED, data, 0)
     )
-    i = RECORD_FIXED.size
+    i = RECORD_FIXED_SIZE
     name = data[i : i + l_name - 1].decode("utf-8", "replace")
     i += l_name
     ops = struct.unpack_from(f"<{n_cigar}I", data, i)
@@ -208,7 +211,7 @@ def iter_records(stream: BgzfReader, refs) -> Iterator[tuple]:
         if not size:
             return
         (block_size,) = struct.unpack("<i", size)
-        if block_size < RECORD_FIXED.size:
+        if block_size < RECORD_FIXED_SIZE:
             raise BamFormatError("record shorter than its fixed part")
         yield decode_record(stream.read(block_size), refs)
 
