@@ -5,8 +5,8 @@ are counted; lines above the limit are boilerplate, and a document that has
 little left without them is rejected.
 
 Copies of one document share all their lines, which says nothing about
-boilerplate.  So documents are told apart by the smallest hash among their
-lines, and copies, near copies included, count once.
+boilerplate.  So documents are told apart by the smallest and the largest hash
+among their lines, and copies, most near copies included, count once.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def depleted_documents(docs: DataFrame, min_documents: int = 20, max_share: floa
     per_document = docs.select("key", "host", line_hashes(F.col("text")).alias("lines"))
     per_document = per_document.withColumns(
         {
-            "document": F.array_min(F.transform("lines", lambda x: x["line"])),
+            "document": F.xxhash64(F.array_min("lines")["line"], F.array_max("lines")["line"]),
             "total": F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]),
         }
     )
