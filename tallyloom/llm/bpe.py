@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import text_of
-from tallyloom.llm.ngrams import Numbering, rows_at
+from tallyloom.llm.ngrams import Numbering, rows_at, text_lists
 
 #: The pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Tree leaves that merge side by side at most, unless one piece has more.
 LEAVES = 1 << 20
 NONE = np.iinfo(np.int64).max
@@ -130,11 +130,11 @@ def default_ranks() -> str:
 
 
 def _encoded(ranks: dict[bytes, int], batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of all texts of a batch, and the number of ids of each text."""
+    """Ids of the next texts, and the number of ids of each."""
     pairs = BytePairs(ranks)
     numbering, ids, counts = Numbering(), np.zeros(0, np.int32), np.zeros(0, np.int64)
-    for batch in batches:
-        docs = [numbering.of(words(t.as_py() or "")) for t in batch]
+    for texts in text_lists(batches):
+        docs = [numbering.of(words(t)) for t in texts]
         more = pairs.encode_words(list(numbering.since(len(counts))))
         ids, counts = np.concatenate([ids, more[0]]), np.concatenate([counts, more[1]])
         starts = np.cumsum(counts) - counts
@@ -170,7 +170,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = {rank: t for t, rank in ranks.items()}.__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, row.values.to_pylist())) for row in batch], pa.binary())
+            yield pa.array((b"".join(map(token, row.values.to_pylist())) for row in batch), pa.binary(), size=len(batch))
 
     return F.arrow_udf(of_batches, "binary")(ids)
 

@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+
+#: Texts that are worked on at once; keeps a task's memory well below that of an Arrow batch's words.
+TEXTS = 2_000
+
+
+def text_lists(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """The texts of all batches in short lists; null counts as empty."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            yield [t or "" for t in batch.slice(at, TEXTS).to_pylist()]
 
 
 def ngram_buckets(codes: np.ndarray, n: int, buckets: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import in_fold
-from tallyloom.llm.ngrams import Numbering, code_points, ngram_buckets, rows_at
+from tallyloom.llm.ngrams import Numbering, code_points, ngram_buckets, rows_at, text_lists
 
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -25,7 +25,7 @@ DIMENSIONS = 8
 #: Words in a passage.
 PASSAGE = 4
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def word_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +148,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbering, sums, counts = Numbering(), np.zeros(0, np.float32), np.zeros(0, np.int64)
-        for batch in batches:
-            docs = [numbering.of((t.as_py() or "").lower().split()) for t in batch]
+        for texts in text_lists(batches):
+            docs = [numbering.of(t.lower().split()) for t in texts]
             new = model.word_logits(list(numbering.since(len(sums))))
             sums, counts = np.concatenate([sums, new[0]]), np.concatenate([counts, new[1]])
             yield pa.array(model.score(np.array([worst_passage(sums[d], counts[d]) for d in docs])), pa.float64())
