@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.columns import checkpointed, text_of, words
+from tallyloom.llm.columns import checkpointed, stored, text_of, words
 
 #: Slices of the range of draws: the partial pass looks at sums per slice, then at the rows of one.
 SLICES_LOG2 = 12
@@ -73,14 +73,14 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoc
     # The small addend keeps a target of n whole passes from ending up just below n.
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
     plan = plan.withColumn("passes", passes.cast("int"))
-    plan = checkpointed(plan.withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size"))))
+    plan = stored(plan.withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size"))))
 
     sliced = sized.withColumn("slice", _slice())
     upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
     slices = sliced.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     slices = slices.withColumn("before", F.sum("slice_size").over(upto) - F.col("slice_size"))
     last = _with_source(slices, plan.select("source", "rest")).where("before <= rest AND rest < before + slice_size")
-    last = last.select("source", F.col("slice").alias("last_slice"), "before", "rest")
+    last = stored(last.select("source", F.col("slice").alias("last_slice"), "before", "rest"))
 
     # Only the rows of one slice per source are put in order.
     near = _with_source(sliced, last).where("slice = last_slice")
@@ -88,7 +88,7 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoc
     near = near.withColumn("taken", words_before < F.col("rest"))
     ends = near.groupBy("source", "last_slice").agg(F.max(F.when(F.col("taken"), F.col("draw"))).alias("last_draw"))
     ends = ends.withColumnRenamed("source", "of_source")
-    return plan.join(ends, plan["source"].eqNullSafe(ends["of_source"]), "left").drop("of_source", "rest")
+    return stored(plan.join(ends, plan["source"].eqNullSafe(ends["of_source"]), "left").drop("of_source", "rest"))
 
 
 def _repeats() -> Column:
