@@ -2,7 +2,9 @@
 
 Sampled splitters deal the texts out by range, every task sorts its range
 (spilling to disk where needed), and neighbours are compared in full.  White
-space does not count.
+space does not count.  The order is that of the first bytes and then of a
+digest, so the sampled keys stay short and texts with a long common start still
+spread.
 
 A text that a good part of the rows share would fill one range.  Such texts
 show up many times in a small sample; their groups are summed up before the
@@ -66,12 +68,13 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = rows.withColumn("text", squeeze(F.col("text"))).withColumn("text_sha256", F.sha2("text", 256))
     rows = rows.join(F.broadcast(common), rows["text_sha256"] == common["common_digest"], "left")
     sub_range = F.when(F.col("common_size").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(SPREAD))).otherwise(F.lit(0))
-    rows = rows.withColumn("sub_range", sub_range)
+    rows = rows.withColumns({"sub_range": sub_range, "start": F.substring("text", 1, 32)})
 
-    equal = Window.partitionBy("text", "sub_range")
+    place = ["start", "text_sha256", "sub_range"]
+    equal = Window.partitionBy(*place, "text")
     best = equal.orderBy(_rank())
     return (
-        rows.repartitionByRange("text", "sub_range")
+        rows.repartitionByRange(*place)
         .withColumns({"place": F.row_number().over(best), "first_id": F.first("id").over(best), "size": F.count("*").over(equal)})
         .select(
             "row",
