@@ -22,15 +22,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import flags as fl
 
-# Header rows above which the header is joined by shuffle instead of broadcast.
-HEADER_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when counting proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def with_read_prefix(reads: DataFrame, name: str = "read_name") -> DataFrame:
     """Adds ``prefix``: the run the read belongs to (see ``flags.read_prefix``)."""
     return reads.withColumn("prefix", fl.read_prefix(F.col(name)))
@@ -59,24 +50,33 @@ def declared_read_groups(read_groups: DataFrame) -> DataFrame:
     return read_groups.groupBy("bam_file", "rg_id").agg(F.max("sample").alias("sample"))
 
 
+def with_lengths(reads: DataFrame) -> DataFrame:
+    """Bases, qualities and CIGAR replaced by what the rules ask of them, to keep them out of joins."""
+    facts = {
+        "seq_length": F.char_length("seq"),
+        "qual_length": F.char_length("qual"),
+        "has_cigar": F.col("cigar").isNotNull(),
+    }
+    return reads.withColumns(facts).drop("seq", "qual", "cigar")
+
+
 def attach_header(reads: DataFrame, refs: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Adds ``ref_length``, ``mate_ref_length`` and ``read_group_known`` from the headers.
 
     Lengths are NULL for a contig missing from the record's own header.
     ``read_group_known`` is NULL for a record without a read-group tag.
     """
-    lengths = broadcast_if_small(contig_lengths(refs), HEADER_BROADCAST_ROWS)
+    lengths = contig_lengths(refs)
     groups = declared_read_groups(read_groups).select(
         "bam_file", F.col("rg_id").alias("rg"), F.lit(True).alias("_rg_declared")
     )
-    groups = broadcast_if_small(groups, HEADER_BROADCAST_ROWS)
     mate_lengths = lengths.select(
         "bam_file",
         F.col("ref_name").alias("mate_ref_name"),
         F.col("ref_length").alias("mate_ref_length"),
     )
     joined = (
-        reads.join(lengths, ["bam_file", "ref_name"], "left")
+        with_lengths(reads).join(lengths, ["bam_file", "ref_name"], "left")
         .join(mate_lengths, ["bam_file", "mate_ref_name"], "left")
         .join(groups, ["bam_file", "rg"], "left")
     )
@@ -99,7 +99,7 @@ def validation_rules() -> list[tuple[str, Column]]:
     flag = F.col("flag")
     paired = fl.any_bit(flag, fl.PAIRED)
     unmapped = fl.any_bit(flag, fl.UNMAPPED)
-    seq_len = F.coalesce(F.char_length("seq"), F.lit(0))
+    seq_len = F.coalesce("seq_length", F.lit(0))
     return [
         (
             "unpaired_has_mate_data",
@@ -123,7 +123,7 @@ def validation_rules() -> list[tuple[str, Column]]:
         ),
         (
             "mapped_incomplete",
-            ~unmapped & (F.col("ref_name").isNull() | F.col("cigar").isNull()),
+            ~unmapped & (F.col("ref_name").isNull() | ~F.col("has_cigar")),
         ),
         ("position", _position_breaks(F.col("ref_name"), F.col("pos"), F.col("ref_length"))),
         (
@@ -136,9 +136,9 @@ def validation_rules() -> list[tuple[str, Column]]:
         ("template_length", F.abs(F.col("tlen").cast("long")) > F.lit(1 << 29)),
         (
             "quality_length",
-            F.col("qual").isNotNull() & (F.char_length("qual") != seq_len),
+            F.col("qual_length") != seq_len,
         ),
-        ("empty_read", F.col("seq").isNull() & ~fl.any_bit(flag, fl.SECONDARY)),
+        ("empty_read", F.col("seq_length").isNull() & ~fl.any_bit(flag, fl.SECONDARY)),
         ("unknown_read_group", ~F.col("read_group_known")),
     ]
 
@@ -252,7 +252,6 @@ def flag_bit_counts(reads: DataFrame) -> DataFrame:
 def read_group_summary(reads: DataFrame, read_groups: DataFrame) -> DataFrame:
     """Records per biological sample, resolving read groups through each file's header."""
     groups = declared_read_groups(read_groups).withColumnRenamed("rg_id", "rg")
-    groups = broadcast_if_small(groups, HEADER_BROADCAST_ROWS)
     flag = F.col("flag")
     return (
         reads.join(groups, ["bam_file", "rg"], "left")
@@ -269,7 +268,6 @@ def read_group_summary(reads: DataFrame, read_groups: DataFrame) -> DataFrame:
 def unknown_reference_reads(reads: DataFrame, refs: DataFrame) -> DataFrame:
     """Records naming a contig (own or mate) missing from their own file header."""
     names = refs.select("bam_file", "ref_name").distinct().withColumn("_known", F.lit(True))
-    names = broadcast_if_small(names, HEADER_BROADCAST_ROWS)
     mates = names.select(
         "bam_file", F.col("ref_name").alias("mate_ref_name"), F.col("_known").alias("_mate_known")
     )
@@ -286,10 +284,14 @@ def unknown_reference_reads(reads: DataFrame, refs: DataFrame) -> DataFrame:
     ).where(F.col("ref_unknown") | F.col("mate_unknown"))
 
 
-def approx_distinct_names(reads: DataFrame, rsd: float = 0.008) -> DataFrame:
-    """Per run prefix: exact record count and estimated distinct read names."""
+def approx_distinct_names(reads: DataFrame, size: int = 14) -> DataFrame:
+    """Per run prefix: exact record count and estimated distinct read names.
+
+    The sketch is small for short runs and has 2 ** ``size`` buckets at most.  It
+    skips empty strings, so names get a letter in front.
+    """
     keyed = with_read_prefix(reads)
     return keyed.groupBy("prefix").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("read_name", rsd).cast("double").alias("n_names_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("n"), "read_name"), size)).cast("double").alias("n_names_est"),
     )

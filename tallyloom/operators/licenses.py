@@ -127,7 +127,7 @@ def usage_report(samples: DataFrame) -> DataFrame:
     sums = seat_means(samples, ["day", "package"])
     n = F.col("n_samples")
     whole = F.col("sum_total") % n == 0
-    avg_total = F.when(whole, (F.col("sum_total") / n).cast("long").cast("string")).otherwise(
+    avg_total = F.when(whole, F.expr("sum_total div n_samples").cast("string")).otherwise(
         (F.col("sum_total") / n).cast("string")
     )
     return sums.select(

@@ -34,9 +34,10 @@ def log_time(line_col: str = "line", shipped_col: str = "shipped_at"):
     """
     key = F.regexp_extract(F.ltrim(F.col(line_col)), LOG_TIME_PATTERN, 1)
     year = year_for_yearless(key, "MM/dd HH:mm:ss", F.col(shipped_col))
-    # An empty key leaves only "yyyy/", which does not parse, so no guard is needed.
-    text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("/"), key)
-    return F.try_to_timestamp(text, F.lit("yyyy/MM/dd HH:mm:ss"))
+    # Without a key the parts are null, and so is the time.
+    month, day, hour, minute, second = (F.substring(key, at, 2).try_cast("int") for at in (1, 4, 7, 10, 13))
+    time = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
+    return F.when(second < 60, time)
 
 
 def late_lines(log: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:

@@ -63,9 +63,9 @@ def _misra_gries(batches: Iterator[pa.RecordBatch], col: str, capacity: int) ->
         )
         counters = counters.add(fresh, fill_value=0).astype("int64")
         if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
+            # The largest counters stay even at zero, so flat data keeps its items.
+            largest = counters.nlargest(capacity + 1)
+            counters = largest.iloc[:-1] - largest.iloc[-1]
     if len(counters):
         yield pa.RecordBatch.from_arrays(
             [pa.array(counters.index.tolist(), pa.string()), pa.array(counters.to_numpy(), pa.int64())],

@@ -25,12 +25,12 @@ from tallyloom.sources import tables
 from tallyloom.sources.text import read_files, read_lines
 
 
-def _texts(spark: SparkSession, input_path: str, input_format: str, column: str) -> DataFrame:
+def _texts(spark: SparkSession, input_path: str, input_format: str, column: str, partitions: int | None = None) -> DataFrame:
     """A one-column DataFrame ``text`` from a table column or from raw text lines."""
     if input_format == "text":
         return read_lines(spark, input_path).select(F.col("line").alias("text"))
     df = spark.read.parquet(input_path).select(F.col(column).alias("text"))
-    return spread(df.where(F.col("text").isNotNull()))
+    return spread(df.where(F.col("text").isNotNull()), partitions)
 
 
 # -- token count ------------------------------------------------------------
@@ -47,9 +47,10 @@ def run_token_count_job(
     output_path: str,
     input_format: str = "parquet",
     column: str = "content",
+    partitions: int | None = None,
 ) -> None:
     """Count every token of the input and write ``token<TAB>n`` lines sorted by token."""
-    counts = tok.token_counts(_texts(spark, input_path, input_format, column), "text")
+    counts = tok.token_counts(_texts(spark, input_path, input_format, column, partitions), "text")
     write_delimited(counts, output_path, ["token", "n"], sep="\t", order_by=["token"])
 
 
@@ -83,17 +84,13 @@ def run_license_usage_job(
 ) -> None:
     """Write ``day,package,avg_available,avg_total`` lines ordered by ``package-day``.
 
-    License lines with malformed seat counts are excluded and, when
-    ``quarantine_path`` is given, written there first as Parquet (the line
-    and the reason).  ``on_malformed="fail"`` stops the job on the first one
-    instead.
+    License lines with malformed seat counts are excluded and written to
+    ``quarantine_path`` (by default beside the output) as Parquet, once the
+    report is there; a job that fails leaves no quarantine behind.
+    ``on_malformed="fail"`` stops the job on the first one instead.
     """
+    quarantine_path = quarantine_path or f"{output_path.rstrip('/')}_quarantine"
     log = _log_lines(spark, input_path, input_format)
-    if quarantine_path is not None:
-        keep = [c for c in ("line_id", "host", "shipped_at") if c in log.columns]
-        lic.malformed_license_lines(log, "line", keep=keep).write.mode("errorifexists").parquet(
-            quarantine_path
-        )
     samples = lic.license_samples(log, "line", on_malformed=on_malformed)
     report = lic.usage_report(samples)
     write_delimited(
@@ -103,6 +100,8 @@ def run_license_usage_job(
         sep=",",
         order_by=["order_key"],
     )
+    keep = [c for c in ("line_id", "host", "shipped_at") if c in log.columns]
+    lic.malformed_license_lines(log, "line", keep=keep).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def license_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,14 +160,15 @@ def alignment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- file combine -----------------------------------------------------------
 
 
-def _positioned(spark: SparkSession, input_path: str, input_format: str, keep=()) -> DataFrame:
+def _positioned(spark: SparkSession, input_path: str, input_format: str, keep=(), partitions: int | None = None) -> DataFrame:
     if input_format == "text":
         files = read_files(spark, input_path)
     else:
         files = spread(
             spark.read.schema(tables.CODE_FILES)
             .parquet(input_path)
-            .where(F.col("content").isNotNull())
+            .where(F.col("content").isNotNull()),
+            partitions,
         )
     return ln.split_lines(files.select(*keep, "content"), "content", keep=keep)
 
@@ -179,15 +179,21 @@ def run_file_combine_job(
     output_path: str,
     single_file: bool = False,
     input_format: str = "parquet",
+    partitions: int | None = None,
 ) -> None:
-    """Write every line of every file as ``line<TAB>byte_offset``, sorted by line then offset."""
-    lines = ln.merge_lines(_positioned(spark, input_path, input_format))
+    """Write every line of every file as ``line<TAB>byte_offset``, sorted by line then offset.
+
+    Files from a table are also ordered by id, so that equal lines at equal
+    offsets can go to several tasks.
+    """
+    last = ["file_id"] if input_format == "parquet" else []
+    lines = _positioned(spark, input_path, input_format, last, partitions)
     write_delimited(
         lines,
         output_path,
         ["line", "byte_offset"],
         sep="\t",
-        order_by=["line", "byte_offset"],
+        order_by=["line", "byte_offset", *last],
         single_file=single_file,
     )
 
@@ -195,13 +201,13 @@ def run_file_combine_job(
 def file_combine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines of all ``code_files`` rows with offsets, in output order."""
     path = tables.table_path(tables_dir, "code_files")
-    lines = ln.merge_lines(_positioned(spark, path, "parquet"))
-    return lines.orderBy("line", "byte_offset")
+    lines = _positioned(spark, path, "parquet", ["file_id"])
+    return lines.orderBy("line", "byte_offset", "file_id").select("line", "byte_offset")
 
 
 def run_file_combine_by_repo(spark: SparkSession, input_path: str, output_path: str) -> None:
     """One folder per repository of ``line<TAB>byte_offset`` lines, each sorted."""
-    lines = _positioned(spark, input_path, "parquet", keep=["repo"])
+    lines = _positioned(spark, input_path, "parquet", keep=["repo", "file_id"])
     write_delimited_by(
-        lines, output_path, "repo", ["line", "byte_offset"], order_by=["line", "byte_offset"]
+        lines, output_path, "repo", ["line", "byte_offset"], order_by=["line", "byte_offset", "file_id"]
     )

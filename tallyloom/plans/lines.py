@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.tokens import tokens
 from tallyloom.operators import lines as ln
-from tallyloom.session import spread
 from tallyloom.sources.tables import read_table
 
 
 def _files(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     files = read_table(spark, tables_dir, "code_files").select(*cols, "content")
-    return spread(files.where(F.col("content").isNotNull()))
+    return files.where(F.col("content").isNotNull())
 
 
 def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

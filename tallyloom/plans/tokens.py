@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import sketches, snapshots
 from tallyloom.operators import tokens as tok
-from tallyloom.session import spread
 from tallyloom.sources.tables import read_table
 
 
 def _contents(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     files = read_table(spark, tables_dir, "code_files").select(*cols, "content")
-    return spread(files.where(F.col("content").isNotNull()))
+    return files.where(F.col("content").isNotNull())
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def token_count_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFra
     """Token occurrences over the current snapshot only (latest live version per path)."""
     files = read_table(spark, tables_dir, "code_files")
     current = snapshots.latest_snapshot_content(files).select("content")
-    return tok.token_counts(spread(current), "content")
+    return tok.token_counts(current, "content")
 
 
 def code_files_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

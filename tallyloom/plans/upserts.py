@@ -109,7 +109,8 @@ class FileFlagStore:
     ) -> bool:
         """Merge a batch of whole BAM files (their records and header rows)."""
         fresh = al.flag_summary(al.validated_reads(reads, refs, read_groups), by=["bam_file"])
-        files = reads.select("bam_file").distinct()
+        # A file can arrive with a header and no records.
+        files = reads.select("bam_file").union(refs.select("bam_file")).union(read_groups.select("bam_file")).distinct()
 
         def replace(current: DataFrame) -> DataFrame:
             kept = current.join(files, "bam_file", "left_anti")

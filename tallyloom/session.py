@@ -49,16 +49,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tallyloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame whose scan gives fewer tasks than the cluster has cores.
-
-    A large table arrives in many splits and passes through unchanged (no
-    shuffle).  A table stored as one big row group scans as a single task, so
-    heavy per-row work (tokenizing, line splitting) would run on one core; it
-    is spread over ``min_partitions`` (default: the default parallelism).
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal rows out anew if a number of partitions is given; for small tables that scan as one task."""
+    return df.repartition(partitions) if partitions else df

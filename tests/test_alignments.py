@@ -62,7 +62,7 @@ def test_prefixes_and_labels(spark):
     reads = al.classify_reads(al.with_read_prefix(frame(spark, rows)))
     got = {r.record_id: r for r in reads.collect()}
     assert [got[i].prefix for i in range(len(FLAG_CASES))] == [p for _, _, p, _ in FLAG_CASES]
-    assert al.with_read_prefix(frame(spark, [record(0, "SRR062641", 0)])).first().prefix == "SRR062641"
+    assert al.with_read_prefix(frame(spark, [record(0, "QTX900417", 0)])).first().prefix == "QTX900417"
 
 
 def test_flag_report(spark):

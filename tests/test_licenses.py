@@ -15,8 +15,8 @@ from tallyloom.plans import jobs
 from tallyloom.plans import licenses as plan
 
 # Made-up scheduler log lines in the shipped format.
-POLL = "05/11 22:58:25  INFO:     License cfd_solv_ser        0 of   6 available  (Idle: 33.3%  Active: 66.67%)"
-OTHER = "05/11 22:58:25  MNodeUpdateResExpression(nyx5624,FALSE,TRUE)"
+POLL = "08/23 07:14:52  INFO:     License wavesim_pro        4 of  16 available  (Idle: 25.0%  Active: 75.00%)"
+OTHER = "08/23 07:14:52  INFO:     node wren-017 is idle again"
 
 
 def _log(spark, lines):
@@ -27,8 +27,8 @@ def _samples(spark, lines, **kw):
     return [tuple(r) for r in lic.license_samples(_log(spark, lines), **kw).collect()]
 
 
-def _poll(day="05/11", package="cfd_solv_ser", avail="0", total="6", lead=""):
-    return f"{lead}{day} 22:58:25  INFO:     License {package}        {avail} of   {total} available  (Idle: 33.3%  Active: 66.67%)"
+def _poll(day="08/23", package="wavesim_pro", avail="4", total="16", lead=""):
+    return f"{lead}{day} 07:14:52  INFO:     License {package}        {avail} of   {total} available  (Idle: 25.0%  Active: 75.00%)"
 
 
 def test_unrelated_line_gives_nothing(spark):
@@ -36,7 +36,7 @@ def test_unrelated_line_gives_nothing(spark):
 
 
 def test_license_line_gives_sample(spark):
-    assert _samples(spark, [POLL]) == [("05-11", "cfd_solv_ser", 0, 6)]
+    assert _samples(spark, [POLL]) == [("08-23", "wavesim_pro", 4, 16)]
 
 
 def _report(spark, samples):
@@ -45,12 +45,12 @@ def _report(spark, samples):
     return [(r.day, r.package, r.avg_available, r.avg_total) for r in rep.collect()]
 
 
-def test_eight_samples_give_one_row(spark):
-    rows = [("05-11", "cfd_solv_ser", a, t) for a, t in [(0, 6)] * 4 + [(2, 8)] * 2 + [(1, 8), (0, 8)]]
-    assert _report(spark, rows) == [("05-11", "cfd_solv_ser", "0.625", "7")]
+def test_four_samples_give_one_row(spark):
+    rows = [("08-23", "wavesim_pro", a, t) for a, t in [(1, 10)] * 3 + [(4, 14)]]
+    assert _report(spark, rows) == [("08-23", "wavesim_pro", "1.75", "11")]
     usage = lic.daily_usage(spark.createDataFrame(rows, "day string, package string, available int, total int"))
     row = usage.first()
-    assert row.n_samples == 8 and math.isclose(row.avg_available, 0.625) and math.isclose(row.avg_total, 7)
+    assert row.n_samples == 4 and math.isclose(row.avg_available, 1.75) and math.isclose(row.avg_total, 11)
 
 
 @pytest.mark.parametrize(
@@ -61,7 +61,7 @@ def test_eight_samples_give_one_row(spark):
         (POLL.replace("INFO:", "License-INFO:").replace("License cfd", "Lic cfd"), True),
         (POLL.replace("  (Idle", " extra  (Idle"), False),
         (POLL.replace(" available", ""), False),
-        (POLL.replace("05/11 ", "05/11\t", 1), False),
+        (POLL.replace("08/23 ", "08/23\t", 1), False),
         ("   " + POLL + "   ", True),
     ],
 )
@@ -73,11 +73,11 @@ def test_fractional_and_hyphenated(spark):
     log = [_poll(package="cfd-hpc", avail="1", total="6"), _poll(package="cfd-hpc", avail="3", total="7")]
     samples = lic.license_samples(_log(spark, log))
     rep = lic.usage_report(samples).collect()
-    assert [(r.day, r.package, r.avg_available, r.avg_total) for r in rep] == [("05-11", "cfd-hpc", "2.0", "6.5")]
+    assert [(r.day, r.package, r.avg_available, r.avg_total) for r in rep] == [("08-23", "cfd-hpc", "2.0", "6.5")]
 
 
 def test_small_mean_prints_with_exponent(spark):
-    rows = [("05-11", "p", 1, 2)] + [("05-11", "p", 0, 2)] * 1999
+    rows = [("08-23", "p", 1, 2)] + [("08-23", "p", 0, 2)] * 1999
     assert _report(spark, rows)[0][2] == "5.0E-4"
 
 
@@ -89,13 +89,13 @@ def test_order_is_package_then_day(spark):
 def test_counts_and_days(spark):
     assert _samples(spark, [_poll(day="02/29")])[0][0] == "02-29"
     assert _samples(spark, [_poll(avail="+5", total="007")])[0][2:] == (5, 7)
-    assert _samples(spark, [_poll(day="2015/05/11")])[0][:2] == ("2015-05-11", "cfd_solv_ser")
+    assert _samples(spark, [_poll(day="2015/08/23")])[0][:2] == ("2015-08-23", "wavesim_pro")
 
 
 @pytest.mark.parametrize("bad", ["x", "1.5", "2147483648", "1,000", "٣", "n/a"])
 def test_malformed_counts_are_quarantined(spark, bad):
     log = _log(spark, [_poll(avail=bad), POLL])
-    assert [tuple(r) for r in lic.license_samples(log).collect()] == [("05-11", "cfd_solv_ser", 0, 6)]
+    assert [tuple(r) for r in lic.license_samples(log).collect()] == [("08-23", "wavesim_pro", 4, 16)]
     reasons = [r.reason for r in lic.malformed_license_lines(log).collect()]
     assert reasons == ["available"]
     with pytest.raises(Exception):
@@ -103,7 +103,7 @@ def test_malformed_counts_are_quarantined(spark, bad):
 
 
 def test_sums_do_not_wrap(spark):
-    rows = [("05-11", "p", 0, 2147483647)] * 2
+    rows = [("08-23", "p", 0, 2147483647)] * 2
     assert _report(spark, rows)[0][3] == "2147483647"
 
 
@@ -116,7 +116,7 @@ def test_license_job_writes_report_and_quarantine(spark):
     jobs.run_license_usage_job(spark, src, out, quarantine_path=bad, input_format="text")
     parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
     text = "".join(open(os.path.join(out, p)).read() for p in parts)
-    assert text == "05-11,cfd_solv_ser,1.0,7\n"
+    assert text == "08-23,wavesim_pro,3.0,12\n"
     assert spark.read.parquet(bad).count() == 1
 
 
