@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from tallyloom.llm.ngrams import Numbering, rows_at, text_lists
 #: The pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Tree leaves that merge side by side at most, unless one piece has more.
-LEAVES = 1 << 20
+LEAVES = 1 << 17
 NONE = np.iinfo(np.int64).max
 
 #: A space between other white space, or at the end after white space, doesn't start a piece.
@@ -164,17 +165,44 @@ def token_count(text: Column, ranks: dict[bytes, int]) -> Column:
     return F.arrow_udf(of_batches, "bigint")(text)
 
 
+class TokenBytes:
+    """The bytes of all tokens end to end, by id."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.all = np.frombuffer(b"".join(sorted(ranks, key=ranks.__getitem__)), np.uint8)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.all[rows_at(self.starts, self.sizes, ids)].tobytes()
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for."""
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = {rank: t for t, rank in ranks.items()}.__getitem__
+        tokens = TokenBytes(ranks)
         for batch in batches:
-            yield pa.array((b"".join(map(token, row.values.to_pylist())) for row in batch), pa.binary(), size=len(batch))
+            yield pa.array((tokens.decode(row.values.to_numpy()) for row in batch), pa.binary(), size=len(batch))
 
     return F.arrow_udf(of_batches, "binary")(ids)
 
 
+def encode_and_decode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """A struct of a text's token ids and the bytes that these decode to, made by one worker."""
+
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = TokenBytes(ranks)
+        for ids, sizes in _encoded(ranks, batches):
+            ends = np.cumsum(np.r_[0, sizes])
+            decoded = pa.array((tokens.decode(ids[a:b]) for a, b in pairwise(ends)), pa.binary(), size=len(sizes))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(of_batches, "ids array<int>, decoded binary")(text)
+
+
 def round_trips(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every text and decode the ids: their number, and digests of ids and bytes.
 
@@ -182,10 +210,10 @@ def round_trips(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     columns are ignored; an empty table gives no rows.
     """
     ranks = read_ranks(ranks_path or default_ranks())
-    encoded = docs.select("doc_id", encode(text_of("text"), ranks).alias("ids"))
-    return encoded.select(
+    found = docs.select("doc_id", encode_and_decode(text_of("text"), ranks).alias("found"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

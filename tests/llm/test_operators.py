@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, chat, credentials, dedup, language, lengths, mixing, quality, simhash, toxicity
 from tallyloom.llm.components import connected_components
@@ -165,6 +166,8 @@ def test_tokens_match_the_public_library_and_decode(docs):
     for text in ["", "a" * 3000, *("".join(r.choices(bits, k=r.randint(1, 25))) for _ in range(500))]:
         words = bpe.words(text)
         assert "".join(words) == text and pairs.encode_words(words)[0].tolist() == reference.encode_ordinary(text)
+    ids = docs.select("text", bpe.encode(F.col("text"), ranks).alias("ids"))
+    assert ids.where(bpe.decode(F.col("ids"), ranks) != F.coalesce("text", F.lit("")).cast("binary")).count() == 0
     for row in bpe.round_trips(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
         ids = reference.encode_ordinary(row.text or "")
         assert row.n_tokens == len(ids)
