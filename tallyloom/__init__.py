@@ -21,6 +21,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Functions that run in Python workers (the Arrow line-offset function, the
-# frequent-items summaries, the BAM data source) are shipped with the task by
+# frequent-items summaries, the file readers) are shipped with the task by
 # value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -61,7 +61,7 @@ def _exclusive_prefix_sums(lengths: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def line_starts(lengths: pa.Array) -> pa.Array:
-    """Byte offset of each line, from the byte lengths of the raw pieces."""
+    """Offset of each piece in its whole, from the lengths of the pieces."""
     return _exclusive_prefix_sums(lengths)
 
 
@@ -95,6 +95,11 @@ def lines_of(content: Column | str) -> Column:
     )
 
 
+def line_texts(content: Column | str) -> Column:
+    """The text of every line of ``content``, in order, computed in the JVM."""
+    return F.transform(line_pieces(content), lambda piece, i: line_text(piece, i == 0))
+
+
 def line_count(content: Column | str) -> Column:
     """Number of lines of ``content`` (0 for empty text), computed in the JVM."""
     return F.size(line_pieces(content))

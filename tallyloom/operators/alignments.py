@@ -85,9 +85,9 @@ def attach_header(reads: DataFrame, refs: DataFrame, read_groups: DataFrame) ->
 
 
 def _position_breaks(ref: Column, pos: Column, length: Column) -> Column:
-    # No reference but a position, or a position outside 1..length.  With an
-    # unknown length the upper test is NULL and does not fire by itself.
-    return (ref.isNull() & (pos != 0)) | (pos < 1) | (pos > length)
+    # No reference but a position, or a position outside 1..length of the
+    # reference.  With an unknown length the upper test is NULL and doesn't fire.
+    return F.when(ref.isNull(), pos != 0).otherwise((pos < 1) | (pos > length))
 
 
 def validation_rules() -> list[tuple[str, Column]]:

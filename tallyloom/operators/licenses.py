@@ -218,6 +218,21 @@ def utilization_vs_contract(samples: DataFrame, pool: DataFrame) -> DataFrame:
     )
 
 
+def seat_shortfall(samples: DataFrame, pool: DataFrame) -> DataFrame:
+    """Polls per day and package, and those where seats in use reached the contracted seats.
+
+    Polls are counted by seats in use before the catalog is joined.  ``n_short``
+    is null where the catalog knows no seats.
+    """
+    in_use = F.col("total").cast("long") - F.col("available").cast("long")
+    polls = samples.groupBy("day", "package", in_use.alias("in_use")).count()
+    joined = polls.withColumn("_key", catalog_key(F.col("package"))).join(catalog_seats(pool), "_key", "left")
+    short = F.when(F.col("in_use") >= F.col("contract_seats"), F.col("count")).when(F.col("contract_seats").isNotNull(), 0)
+    return joined.groupBy("day", "package").agg(
+        F.sum("count").alias("n_polls"), F.max("contract_seats").alias("contract_seats"), F.sum(short).alias("n_short")
+    )
+
+
 def unknown_packages(samples: DataFrame, pool: DataFrame) -> DataFrame:
     """Logged packages (spelled as logged) with no catalog entry, with sample counts."""
     counts = samples.groupBy("package").agg(F.count(F.lit(1)).alias("n_samples"))

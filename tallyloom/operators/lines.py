@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.lines import lines_of
+from tallyloom.functions.lines import line_count, lines_of
 
 
 def split_lines(df: DataFrame, content: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,3 +45,12 @@ def repeated_lines(lines: DataFrame, doc_id: str) -> DataFrame:
         .agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("n_files"))
         .where(F.col("n") > 1)
     )
+
+
+def language_mix(files: DataFrame) -> DataFrame:
+    """Lines per repository and language, and their share of the repository's lines.
+
+    A null language is a group of its own; groups without lines are left out.
+    """
+    counts = files.groupBy("repo", "lang").agg(F.sum(line_count("content")).alias("n_lines")).where("n_lines > 0")
+    return counts.withColumn("line_share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("repo")))

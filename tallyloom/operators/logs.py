@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.licenses import year_for_yearless
@@ -10,6 +10,9 @@ from tallyloom.functions.licenses import year_for_yearless
 # A log line starts (after leading spaces) with "MM/dd HH:mm:ss".
 LOG_TIME_PATTERN = r"^([0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
 
+# A node state line: log time, then node, old and new state.
+NODE_STATE_PATTERN = r"\A *[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} +NODESTATE\(([^ ,()]+),([^ ,()]+),([^ ,()]+)\) *\z"
+
 
 def first_deliveries(log: DataFrame) -> DataFrame:
     """One row per ``line_id``: the delivery with the earliest ``shipped_at``.
@@ -62,3 +65,24 @@ def late_lines(log: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
         "log_time",
         F.expr("_us div 1000000").alias("delay_seconds"),
     ).distinct()
+
+
+def node_outages(log: DataFrame) -> DataFrame:
+    """Outages of compute nodes: ``line_id, node, started_at, ended_at, down_seconds``.
+
+    An outage lasts from a line that reports DOWN to the node's next line that
+    reports another state; the end is null while there is none.  Lines without
+    a possible log time are skipped.  ``log`` has each line once.
+    """
+    states = log.where(F.col("line").rlike(NODE_STATE_PATTERN)).select(
+        "line_id",
+        F.regexp_extract("line", NODE_STATE_PATTERN, 1).alias("node"),
+        (F.regexp_extract("line", NODE_STATE_PATTERN, 3) == "DOWN").alias("down"),
+        log_time().alias("started_at"),
+    )
+    in_order = Window.partitionBy("node").orderBy("started_at", "line_id")
+    before = F.lag("down", 1, False).over(in_order)
+    changes = states.where("started_at IS NOT NULL").withColumn("before", before).where("down != before")
+    outages = changes.withColumn("ended_at", F.lead("started_at").over(in_order)).where("down")
+    seconds = F.expr("(unix_micros(ended_at) - unix_micros(started_at)) div 1000000")
+    return outages.select("line_id", "node", "started_at", "ended_at", seconds.alias("down_seconds"))

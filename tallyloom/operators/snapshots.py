@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.lines import line_texts
+
 
 def latest_versions(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]
@@ -72,3 +74,26 @@ def latest_snapshot_content(code_files: DataFrame) -> DataFrame:
     """
     winners = code_files_latest(code_files).select("file_id")
     return code_files.join(winners, "file_id", "left_semi")
+
+
+def code_churn(code_files: DataFrame) -> DataFrame:
+    """Versions, added and removed lines per repository and month (UTC) of the commit.
+
+    A line counts once for its own version and once against the next version of
+    the same path.  What is left of the sum per version and line text was added
+    or removed, so versions needn't be laid side by side.
+    """
+    history = Window.partitionBy(*CODE_KEYS).orderBy(*CODE_ORDER)
+    month = F.expr("CAST(date_trunc('MONTH', to_utc_timestamp(committed_at, current_timezone())) AS DATE)")
+    versions = code_files.select("file_id", "repo", month.alias("month"), F.lead("file_id").over(history).alias("next_id"))
+
+    lines = code_files.select("file_id", F.explode(line_texts("content")).alias("line")).groupBy("file_id", "line").agg(F.count("*").alias("n"))
+    sides = F.inline(F.array(F.struct(F.col("file_id").alias("version"), "n"), F.struct(F.col("next_id").alias("version"), (-F.col("n")).alias("n"))))
+    changes = lines.join(versions.select("file_id", "next_id"), "file_id").select("line", sides).where("version IS NOT NULL")
+    changes = changes.groupBy("version", "line").agg(F.sum("n").alias("n")).groupBy(F.col("version").alias("file_id"))
+    changes = changes.agg(F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"))
+    return versions.join(changes, "file_id", "left").groupBy("repo", "month").agg(
+        F.count("*").alias("n_versions"),
+        F.coalesce(F.sum("added"), F.lit(0)).alias("lines_added"),
+        F.coalesce(F.sum("removed"), F.lit(0)).alias("lines_removed"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import alignments as al
+from tallyloom.operators import coverage
 from tallyloom.sources.tables import read_table
 
 
@@ -90,6 +91,21 @@ def approx_distinct_reads_per_run(spark: SparkSession, tables_dir: str) -> DataF
     return al.approx_distinct_names(_reads(spark, tables_dir))
 
 
+def contig_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each contig the reads of a file cover, and how deeply."""
+    return coverage.contig_coverage(_reads(spark, tables_dir), read_table(spark, tables_dir, "bam_refs"))
+
+
+def base_quality_by_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base quality along the sequencing cycles of each file."""
+    return coverage.base_quality_by_cycle(_reads(spark, tables_dir))
+
+
+def duplicate_marking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which records are duplicates, found from their positions."""
+    return coverage.mark_duplicates(_reads(spark, tables_dir))
+
+
 _PREFIX = r"""CASE WHEN read_name IS NULL OR regexp_matches(read_name, '^\.+$') THEN 'unnamed'
      ELSE split_part(read_name, '.', 1) END"""
 
@@ -121,9 +137,10 @@ rules AS (
     (flag & 4 <> 0 AND (flag & 256 <> 0 OR flag & 2048 <> 0)) AS r4,
     ((flag & 4 <> 0 AND mapq <> 0) OR mapq < 0 OR mapq > 255) AS r5,
     (flag & 4 = 0 AND (ref_name IS NULL OR cigar IS NULL)) AS r6,
-    ((ref_name IS NULL AND pos <> 0) OR pos < 1 OR pos > ref_length) AS r7,
-    (flag & 1 <> 0 AND ((mate_ref_name IS NULL AND mate_pos <> 0) OR mate_pos < 1
-                        OR mate_pos > mate_ref_length)) AS r8,
+    ((ref_name IS NULL AND pos <> 0)
+     OR (ref_name IS NOT NULL AND (pos < 1 OR pos > ref_length))) AS r7,
+    (flag & 1 <> 0 AND ((mate_ref_name IS NULL AND mate_pos <> 0) OR (mate_ref_name IS NOT NULL
+                        AND (mate_pos < 1 OR mate_pos > mate_ref_length)))) AS r8,
     (abs(tlen::BIGINT) > 536870912) AS r9,
     (qual IS NOT NULL AND length(qual) <> coalesce(length(seq), 0)) AS r10,
     (seq IS NULL AND flag & 256 = 0) AS r11,

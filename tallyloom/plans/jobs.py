@@ -22,6 +22,7 @@ from tallyloom.operators import tokens as tok
 from tallyloom.session import spread
 from tallyloom.sinks.delimited import write_delimited, write_delimited_by
 from tallyloom.sources import tables
+from tallyloom.sources.bam import read_bam
 from tallyloom.sources.text import read_files, read_lines
 
 
@@ -130,20 +131,17 @@ def run_alignment_summary_job(
 ) -> None:
     """Write ``prefix-metric<TAB>n`` lines sorted by label.
 
-    With ``input_format="bam"`` the alignments, contig dictionary and read
-    groups all come from the BAM files at ``alignments_path``; otherwise the
-    three stored tables are read.
+    With ``input_format="bam"`` everything comes from the BAM files at
+    ``alignments_path``; otherwise the three stored tables are read.
     """
     if input_format == "bam":
-        from tallyloom.sources.bam import read_bam, read_bam_header
-
-        reads = read_bam(spark, alignments_path)
-        refs, groups = read_bam_header(spark, alignments_path)
+        validated = al.validate_reads(al.with_lengths(read_bam(spark, alignments_path)))
     else:
         reads = spark.read.schema(tables.ALIGNMENTS).parquet(alignments_path)
         refs = spark.read.schema(tables.BAM_REFS).parquet(refs_path)
         groups = spark.read.schema(tables.BAM_READ_GROUPS).parquet(read_groups_path)
-    summary = al.flag_summary(al.validated_reads(reads, refs, groups))
+        validated = al.validated_reads(reads, refs, groups)
+    summary = al.flag_summary(validated)
     report = summary.select(F.concat_ws("-", "prefix", "metric").alias("label"), "n")
     write_delimited(report, output_path, ["label", "n"], sep="\t", order_by=["label"])
 

@@ -77,6 +77,11 @@ def license_utilization_vs_contract(spark: SparkSession, tables_dir: str) -> Dat
     return lic.utilization_vs_contract(_samples(spark, tables_dir), pool)
 
 
+def license_seat_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls per day and package in which the contracted seats were all in use."""
+    return lic.seat_shortfall(_samples(spark, tables_dir), read_table(spark, tables_dir, "license_pool"))
+
+
 def license_unknown_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packages seen in the logs without a catalog entry."""
     pool = read_table(spark, tables_dir, "license_pool")
@@ -111,6 +116,11 @@ def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.late_lines(_log(spark, tables_dir))
 
 
+def node_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages of every compute node, from the state lines of the log."""
+    return logs.node_outages(logs.first_deliveries(_log(spark, tables_dir)))
+
+
 _SAMPLES_CTE = r"""
 WITH split AS (
   SELECT line_id, host, shipped_at, line,
@@ -220,6 +230,14 @@ FROM usage u LEFT JOIN catalog c
   ON lower(regexp_replace(u.package, '^\s+|\s+$', '', 'g')) = c.k
 """
 
+LICENSE_SEAT_SHORTFALL_SQL = _SAMPLES_CTE + _CATALOG_CTE + r"""
+SELECT day, package, count(*)::BIGINT AS n_polls, contract_seats,
+       CASE WHEN contract_seats IS NOT NULL
+            THEN count(*) FILTER (WHERE total::BIGINT - available >= contract_seats) END::BIGINT AS n_short
+FROM samples LEFT JOIN catalog ON lower(regexp_replace(package, '^\s+|\s+$', '', 'g')) = k
+GROUP BY day, package, contract_seats
+"""
+
 LICENSE_UNKNOWN_PACKAGES_SQL = _SAMPLES_CTE + _CATALOG_CTE + r"""
 SELECT package, count(*)::BIGINT AS n_samples FROM samples
 WHERE lower(regexp_replace(package, '^\s+|\s+$', '', 'g')) NOT IN (SELECT k FROM catalog)

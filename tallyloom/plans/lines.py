@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.lines import line_texts
 from tallyloom.functions.tokens import tokens
 from tallyloom.operators import lines as ln
+from tallyloom.operators import snapshots
 from tallyloom.sources.tables import read_table
 
 
@@ -48,17 +50,25 @@ def file_combine_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line texts occurring at least twice, with occurrence and file counts."""
-    return ln.repeated_lines(source_lines(spark, tables_dir), "file_id")
+    lines = _files(spark, tables_dir, "file_id").select("file_id", F.explode(line_texts("content")).alias("line"))
+    return ln.repeated_lines(lines, "file_id")
 
 
 def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token occurrence: ``file_id, line_no, token_no, token``."""
-    lines = source_lines(spark, tables_dir)
-    return lines.select(
-        "file_id",
-        "line_no",
-        F.posexplode(tokens("line")).alias("token_no", "token"),
-    ).select("file_id", "line_no", (F.col("token_no") + 1).cast("int").alias("token_no"), "token")
+    lines = _files(spark, tables_dir, "file_id").select("file_id", F.posexplode(line_texts("content")).alias("line_no", "line"))
+    found = lines.select("file_id", "line_no", F.posexplode(tokens("line")).alias("token_no", "token"))
+    return found.withColumns({"line_no": F.col("line_no") + 1, "token_no": F.col("token_no") + 1})
+
+
+def repo_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lines per language in each repository's current snapshot."""
+    return ln.language_mix(snapshots.latest_snapshot_content(read_table(spark, tables_dir, "code_files")))
+
+
+def code_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the commits of each repository added and removed per month."""
+    return snapshots.code_churn(read_table(spark, tables_dir, "code_files"))
 
 
 _LINES_CTE = r"""

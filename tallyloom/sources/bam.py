@@ -1,13 +1,10 @@
-"""BAM alignment files as Spark tables (Python data source API).
+"""BAM alignment files as Spark tables.
 
 ``read_bam(spark, path)`` loads every ``.bam`` file under ``path`` into the
 alignment table; ``read_bam_header(spark, path)`` loads the contig dictionary
-and read groups of each file header.  Files are read in parallel, one task
-per file, and decoded inside the tasks with ``zlib`` and ``struct``; rows
-leave the Python workers as Arrow batches.  Files are opened through
-``pyarrow.fs``, so local paths and any file system pyarrow supports work.
-The package must be importable on the executors (install it, or ship it
-with ``SparkContext.addPyFile``).
+and read groups of each file header.  Large files are read in byte ranges, each
+by its own task, and decoded there; rows leave the Python workers as Arrow
+batches.
 
 Format (Li et al., "The Sequence Alignment/Map format and SAMtools",
 Bioinformatics 25(16), 2009), all little-endian:
@@ -21,7 +18,10 @@ Bioinformatics 25(16), 2009), all little-endian:
   length, the NUL-ended name, CIGAR ops (``length << 4 | op``), 4-bit bases,
   qualities (``0xFF`` when absent) and tags.
 
-A truncated or corrupt file raises an error; nothing is silently skipped.
+A record belongs to the range in which its first BGZF block starts.  A range
+that starts inside a file looks for the first place from which several whole
+records follow each other.  A truncated or corrupt file raises an error;
+nothing is silently skipped.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from tallyloom.sources.splits import SPLIT_BYTES, byte_ranges, open_file
 
 # CIGAR operation codes 0-8, in order.
 CIGAR_OPS = "MIDNSHP=X"
@@ -40,20 +42,26 @@ CIGAR_OPS = "MIDNSHP=X"
 SEQ_CODES = "=ACMGRSVTWYHKDBN"
 
 BAM_MAGIC = b"BAM\x01"
+BGZF_MAGIC = b"\x1f\x8b\x08\x04"
 # Fixed parts as struct formats (plain strings, so they travel with the task).
 BGZF_HEADER = "<4BI2BH"
 BGZF_HEADER_SIZE = struct.calcsize(BGZF_HEADER)
 RECORD_FIXED = "<iiBBHHHiiii"
 RECORD_FIXED_SIZE = struct.calcsize(RECORD_FIXED)
 BATCH_ROWS = 8192
-# Record ids are file_index * RECORD_ID_STRIDE + ordinal within the file.
-RECORD_ID_STRIDE = 1 << 40
-
-READS_SCHEMA = (
-    "record_id BIGINT, bam_file STRING, read_name STRING, flag INT, ref_name STRING, pos INT, "
-    "mapq INT, cigar STRING, mate_ref_name STRING, mate_pos INT, tlen INT, seq STRING, "
-    "qual STRING, rg STRING"
-)
+#: Whole records that have to follow each other where a range starts to read.
+CHAIN = 5
+
+HEX_TO_BASE = str.maketrans("0123456789abcdef", SEQ_CODES)
+PLUS_33 = bytes((i + 33) & 255 for i in range(256))
+
+READS = {
+    "record_id": "bigint", "bam_file": "string", "read_name": "string", "flag": "int",
+    "ref_name": "string", "ref_length": "int", "pos": "int", "mapq": "int", "cigar": "string",
+    "mate_ref_name": "string", "mate_ref_length": "int", "mate_pos": "int", "tlen": "int",
+    "seq": "string", "qual": "string", "rg": "string", "read_group_known": "boolean",
+}
+ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
 HEADER_SCHEMA = (
     "bam_file STRING, section STRING, ref_index INT, ref_name STRING, ref_length INT, "
     "rg_id STRING, sample STRING, library STRING, platform STRING"
@@ -64,58 +72,102 @@ class BamFormatError(ValueError):
     """The bytes are not a well-formed BGZF-compressed BAM file."""
 
 
+def read_block(raw) -> bytes | None:
+    """The decompressed bytes of the block at the file's position; None at the end."""
+    head = raw.read(BGZF_HEADER_SIZE)
+    if not head:
+        return None
+    if len(head) < BGZF_HEADER_SIZE:
+        raise BamFormatError("truncated BGZF block header")
+    id1, id2, cm, flg, _mtime, _xfl, _os, xlen = struct.unpack(BGZF_HEADER, head)
+    if (id1, id2, cm) != (31, 139, 8) or not flg & 4:
+        raise BamFormatError("not a BGZF block")
+    extra = raw.read(xlen)
+    size, i = None, 0
+    while i + 6 <= len(extra):
+        if extra[i : i + 4] == b"BC\x02\x00":
+            size = struct.unpack_from("<H", extra, i + 4)[0] + 1
+        i += 4 + struct.unpack_from("<H", extra, i + 2)[0]
+    if size is None:
+        raise BamFormatError("BGZF block without a BC subfield")
+    body = raw.read(max(0, size - BGZF_HEADER_SIZE - xlen))
+    if len(body) < max(8, size - BGZF_HEADER_SIZE - xlen):
+        raise BamFormatError("truncated BGZF block")
+    try:
+        data = zlib.decompress(body[:-8], wbits=-15)
+    except zlib.error as error:
+        raise BamFormatError("corrupt BGZF block") from error
+    if struct.unpack("<II", body[-8:]) != (zlib.crc32(data), len(data)):
+        raise BamFormatError("corrupt BGZF block")
+    return data
+
+
+def first_block(raw, start: int, stop: int) -> int | None:
+    """Where the first block of a range starts, if one does."""
+    while start < stop:
+        raw.seek(start)
+        chunk = raw.read(1 << 16)
+        found = chunk.find(BGZF_MAGIC)
+        if found < 0:
+            if len(chunk) < 1 << 16:
+                return None
+            start += len(chunk) - len(BGZF_MAGIC) + 1
+            continue
+        start += found
+        raw.seek(start)
+        try:
+            read_block(raw)
+        except BamFormatError:  # the four bytes stood inside a block
+            start += 1
+        else:
+            return start if start < stop else None
+    return None
+
+
 class BgzfReader:
-    """Sequential reader of the decompressed stream of a BGZF file."""
+    """The decompressed bytes of a BGZF file, from one of its blocks onwards."""
 
-    def __init__(self, raw):
+    def __init__(self, raw, start: int = 0):
+        raw.seek(start)
         self.raw = raw
         self.buffer = bytearray()
         self.pos = 0
-        self.ended = False
+        # Where each block in the buffer starts: in the buffer, and in the file.
+        self.blocks: list[tuple[int, int]] = []
 
     def _next_block(self) -> bool:
-        head = self.raw.read(BGZF_HEADER_SIZE)
-        if not head:
-            self.ended = True
+        offset = self.raw.tell()
+        data = read_block(self.raw)
+        if data is None:
             return False
-        if len(head) < BGZF_HEADER_SIZE:
-            raise BamFormatError("truncated BGZF block header")
-        id1, id2, cm, flg, _mtime, _xfl, _os, xlen = struct.unpack(BGZF_HEADER, head)
-        if (id1, id2, cm) != (31, 139, 8) or not flg & 4:
-            raise BamFormatError("not a BGZF block")
-        extra = self.raw.read(xlen)
-        if len(extra) < xlen:
-            raise BamFormatError("truncated BGZF extra field")
-        block_size = None
-        i = 0
-        while i + 4 <= len(extra):
-            si1, si2, slen = extra[i], extra[i + 1], struct.unpack_from("<H", extra, i + 2)[0]
-            if si1 == 66 and si2 == 67 and slen == 2:
-                block_size = struct.unpack_from("<H", extra, i + 4)[0] + 1
-            i += 4 + slen
-        if block_size is None:
-            raise BamFormatError("BGZF block without a BC subfield")
-        rest = block_size - BGZF_HEADER_SIZE - xlen
-        body = self.raw.read(rest)
-        if len(body) < rest:
-            raise BamFormatError("truncated BGZF block")
-        data = zlib.decompress(body[:-8], wbits=-15)
-        crc, isize = struct.unpack("<II", body[-8:])
-        if len(data) != isize or zlib.crc32(data) != crc:
-            raise BamFormatError("corrupt BGZF block")
         if self.pos:
             del self.buffer[: self.pos]
+            self.blocks = [(at - self.pos, block) for at, block in self.blocks]
             self.pos = 0
+        self.blocks.append((len(self.buffer), offset))
         self.buffer += data
         return True
 
-    def read(self, n: int, allow_eof: bool = False) -> bytes:
-        while len(self.buffer) - self.pos < n:
+    def place(self) -> int | None:
+        """Virtual offset of the next byte: its block's offset times 65,536 plus its place in the block."""
+        while self.pos == len(self.buffer):
             if not self._next_block():
-                if allow_eof and len(self.buffer) == self.pos:
-                    return b""
-                raise BamFormatError("unexpected end of BAM data")
-        out = bytes(self.buffer[self.pos : self.pos + n])
+                return None
+        while len(self.blocks) > 1 and self.blocks[1][0] <= self.pos:
+            self.blocks.pop(0)
+        at, offset = self.blocks[0]
+        return offset << 16 | self.pos - at
+
+    def peek(self, skip: int, n: int) -> bytes:
+        """The ``n`` bytes after the next ``skip``, or what is left of them."""
+        while len(self.buffer) - self.pos < skip + n and self._next_block():
+            pass
+        return bytes(self.buffer[self.pos + skip : self.pos + skip + n])
+
+    def read(self, n: int) -> bytes:
+        out = self.peek(0, n)
+        if len(out) < n:
+            raise BamFormatError("unexpected end of BAM data")
         self.pos += n
         return out
 
@@ -136,241 +188,157 @@ def read_header(stream: BgzfReader) -> tuple[str, list[tuple[str, int]]]:
     return text, refs
 
 
+def header_read_groups(text: str) -> list[dict[str, str]]:
+    """The fields of each read group line of a header text."""
+    lines = (line.split("\t")[1:] for line in text.splitlines() if line.startswith("@RG"))
+    return [dict(f.split(":", 1) for f in fields if ":" in f) for fields in lines]
+
+
 def _read_group(tags: bytes) -> str | None:
-    """The ``RG:Z`` tag value, scanning the typed tag list."""
-    i, n = 0, len(tags)
+    """The ``RG:Z`` tag value; the typed tags have to fill the bytes exactly."""
+    i, n, found = 0, len(tags), None
     sizes = {"A": 1, "c": 1, "C": 1, "s": 2, "S": 2, "i": 4, "I": 4, "f": 4}
     while i + 3 <= n:
         key, kind = tags[i : i + 2], chr(tags[i + 2])
         i += 3
         if kind in ("Z", "H"):
             end = tags.index(b"\x00", i)
-            if key == b"RG" and kind == "Z":
-                return tags[i:end].decode("utf-8", "replace")
+            if key == b"RG" and kind == "Z" and found is None:
+                found = tags[i:end].decode("utf-8", "replace")
             i = end + 1
-        elif kind == "B":
-            sub = chr(tags[i])
-            (count,) = struct.unpack_from("<i", tags, i + 1)
-            i += 5 + sizes[sub] * count
+        elif kind == "B" and i + 5 <= n and chr(tags[i]) in sizes:
+            (count,) = struct.unpack_from("<I", tags, i + 1)
+            i += 5 + sizes[chr(tags[i])] * count
         elif kind in sizes:
             i += sizes[kind]
         else:
             raise BamFormatError(f"unknown tag type {kind!r}")
-    return None
+    if i != n:
+        raise BamFormatError("tags don't fill their record")
+    return found
 
 
-def decode_record(data: bytes, refs: list[tuple[str, int]]) -> tuple:
-    """One record body (after its size) as table fields, positions 1-based."""
+def decode_record(data: bytes, refs: list[tuple[str, int]], groups: set[str]) -> tuple:
+    """One record body (after its size) as table fields from read_name on, positions 1-based."""
     (ref_id, pos, l_name, mapq, _bin, n_cigar, flag, l_seq, mate_id, mate_pos, tlen) = (
         struct.unpack_from(RECORD_FIXED, data, 0)
     )
-    i = RECORD_FIXED_SIZE
-    name = data[i : i + l_name - 1].decode("utf-8", "replace")
-    i += l_name
+    i = RECORD_FIXED_SIZE + l_name
+    name = data[RECORD_FIXED_SIZE:i]
+    if name.find(b"\x00") != l_name - 1 or l_seq < 0 or not -1 <= ref_id < len(refs) or not -1 <= mate_id < len(refs):
+        raise BamFormatError("malformed record")
     ops = struct.unpack_from(f"<{n_cigar}I", data, i)
     i += 4 * n_cigar
-    cigar = "".join(f"{op >> 4}{CIGAR_OPS[op & 15]}" for op in ops) if n_cigar else None
     packed = data[i : i + (l_seq + 1) // 2]
     i += (l_seq + 1) // 2
-    if l_seq:
-        bases = [SEQ_CODES[b >> 4] + SEQ_CODES[b & 15] for b in packed]
-        seq = "".join(bases)[:l_seq]
-        quals = data[i : i + l_seq]
-        qual = None if quals[0] == 0xFF else bytes(q + 33 for q in quals).decode("ascii")
-    else:
-        seq, qual = None, None
-    i += l_seq
-    rg = _read_group(data[i:])
-
-    def contig(index: int) -> str | None:
-        if index < 0:
-            return None
-        if index >= len(refs):
-            raise BamFormatError("reference index outside the header")
-        return refs[index][0]
-
+    quals = data[i : i + l_seq]
+    if len(quals) < l_seq:
+        raise BamFormatError("record shorter than its fields")
+    rg = _read_group(data[i + l_seq :])
+    ref, mate = (refs[k] if k >= 0 else (None, None) for k in (ref_id, mate_id))
     return (
-        name,
+        name[:-1].decode("utf-8", "replace"),
         flag,
-        contig(ref_id),
+        *ref,
         pos + 1,
         mapq,
-        cigar,
-        contig(mate_id),
+        "".join([f"{op >> 4}{CIGAR_OPS[op & 15]}" for op in ops]) or None,
+        *mate,
         mate_pos + 1,
         tlen,
-        seq,
-        qual,
+        packed.hex().translate(HEX_TO_BASE)[:l_seq] or None,
+        quals.translate(PLUS_33).decode("latin-1") if l_seq and quals[0] != 0xFF else None,
         rg,
+        None if rg is None else rg in groups,
     )
 
 
-def iter_records(stream: BgzfReader, refs) -> Iterator[tuple]:
-    while True:
-        size = stream.read(4, allow_eof=True)
-        if not size:
+def _records_follow(stream: BgzfReader, refs: list[tuple[str, int]]) -> bool:
+    """Whether well-formed records, CHAIN of them or all up to the end, follow each other from here."""
+    at = 0
+    for _ in range(CHAIN):
+        head = stream.peek(at, 4 + RECORD_FIXED_SIZE)
+        if not head:
+            return True
+        if len(head) < 4 + RECORD_FIXED_SIZE:
+            return False
+        size, ref_id, pos, l_name, _mapq, _bin, n_cigar, _flag, l_seq, mate_id, mate_pos, _tlen = struct.unpack("<i" + RECORD_FIXED[1:], head)
+        inside = RECORD_FIXED_SIZE + l_name + 4 * n_cigar
+        if min(ref_id, pos, mate_id, mate_pos) < -1 or max(ref_id, mate_id) >= len(refs) or l_seq < 0 or size < inside + l_seq:
+            return False
+        # The name first: a wrong size could ask for gigabytes.
+        if stream.peek(at + 4 + RECORD_FIXED_SIZE, l_name).find(b"\x00") != l_name - 1:
+            return False
+        body = stream.peek(at + 4, size)
+        try:
+            decode_record(body, refs, set())
+        except (ValueError, IndexError, struct.error):
+            return False
+        if len(body) < size:
+            return False
+        at += 4 + size
+    return True
+
+
+def iter_records(raw, start: int, stop: int) -> Iterator[tuple]:
+    """The records of a byte range: virtual offset, then the fields from read_name on."""
+    stream = BgzfReader(raw)
+    text, refs = read_header(stream)
+    groups = {fields.get("ID") for fields in header_read_groups(text)}
+    first = stream.place()
+    if first is not None and first >> 16 < start:
+        block = first_block(raw, start, stop)
+        if block is None:
             return
-        (block_size,) = struct.unpack("<i", size)
-        if block_size < RECORD_FIXED_SIZE:
+        stream = BgzfReader(raw, block)
+        while (place := stream.place()) is not None and place >> 16 < stop and not _records_follow(stream, refs):
+            stream.pos += 1
+    while (place := stream.place()) is not None and place >> 16 < stop:
+        (size,) = struct.unpack("<i", stream.read(4))
+        if size < RECORD_FIXED_SIZE:
             raise BamFormatError("record shorter than its fixed part")
-        yield decode_record(stream.read(block_size), refs)
-
-
-def _open(path: str):
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    return filesystem.open_input_stream(inner)
-
-
-def list_bam_files(path: str) -> list[str]:
-    """``path`` itself if it is a file, else every ``*.bam`` below it, sorted."""
-    from pyarrow import fs as pafs
-
-    if "://" in path:
-        filesystem, inner = pafs.FileSystem.from_uri(path)
-        prefix = path[: len(path) - len(inner)]
-    else:
-        filesystem, inner, prefix = pafs.LocalFileSystem(), path, ""
-    info = filesystem.get_file_info(inner)
-    if info.type == pafs.FileType.File:
-        return [path]
-    if info.type != pafs.FileType.Directory:
-        raise FileNotFoundError(path)
-    found = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
-    return sorted(
-        prefix + f.path
-        for f in found
-        if f.type == pafs.FileType.File
-        and f.path.endswith(".bam")
-        and not f.base_name.startswith(("_", "."))
-    )
-
-
-class BamFile(InputPartition):
-    def __init__(self, index: int, path: str):
-        super().__init__(index)
-        self.index = index
-        self.path = path
-
-
-def _header_fields(text: str) -> list[dict[str, str]]:
-    groups = []
-    for line in text.splitlines():
-        if line.startswith("@RG"):
-            fields = dict(f.split(":", 1) for f in line.split("\t")[1:] if ":" in f)
-            groups.append(fields)
-    return groups
-
-
-class _BamReader(DataSourceReader):
-    def __init__(self, options, header: bool):
-        self.path = options["path"]
-        self.header = header
-
-    def partitions(self):
-        return [BamFile(i, p) for i, p in enumerate(list_bam_files(self.path))]
-
-    def read(self, partition: BamFile):
-        with _open(partition.path) as raw:
-            stream = BgzfReader(raw)
-            text, refs = read_header(stream)
-            if self.header:
-                yield from self._header_rows(partition.path, text, refs)
-                return
-            yield from self._record_batches(partition, stream, refs)
-
-    def _header_rows(self, path, text, refs):
-        for index, (name, length) in enumerate(refs):
-            yield (path, "SQ", index, name, length, None, None, None, None)
-        for fields in _header_fields(text):
-            yield (
-                path,
-                "RG",
-                None,
-                None,
-                None,
-                fields.get("ID"),
-                fields.get("SM"),
-                fields.get("LB"),
-                fields.get("PL"),
-            )
-
-    def _record_batches(self, partition, stream, refs):
-        names = [
-            "record_id", "bam_file", "read_name", "flag", "ref_name", "pos", "mapq", "cigar",
-            "mate_ref_name", "mate_pos", "tlen", "seq", "qual", "rg",
-        ]
-        # Types of the fields returned by decode_record, in order.
-        types = [
-            pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string(),
-            pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(),
-        ]
-        base = partition.index * RECORD_ID_STRIDE
-        rows: list[tuple] = []
-        ordinal = 0
-
-        def flush():
-            columns = list(zip(*rows))
-            arrays = [
-                pa.array(range(base + ordinal - len(rows), base + ordinal), pa.int64()),
-                pa.array([partition.path] * len(rows), pa.string()),
-            ] + [pa.array(col, t) for col, t in zip(columns, types)]
-            return pa.RecordBatch.from_arrays(arrays, names=names)
-
-        for record in iter_records(stream, refs):
-            rows.append(record)
-            ordinal += 1
-            if len(rows) == BATCH_ROWS:
-                yield flush()
-                rows = []
+        yield place, *decode_record(stream.read(size), refs, groups)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [ARROW_TYPES[kind] for kind in READS.values()]
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(part["file"]) as raw:
+            records = iter_records(raw, part["start"], part["stop"])
+            while rows := list(islice(records, BATCH_ROWS)):
+                ids, *fields = zip(*rows, strict=True)
+                columns = [ids, [part["file"]] * len(rows), *fields]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], list(READS))
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in HEADER_SCHEMA.split(", ")]
+    types = [ARROW_TYPES[column.split()[1].lower()] for column in HEADER_SCHEMA.split(", ")]
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(part["file"]) as raw:
+            text, refs = read_header(BgzfReader(raw))
+        rows = [(part["file"], "SQ", i, name, length, None, None, None, None) for i, (name, length) in enumerate(refs)]
+        for fields in header_read_groups(text):
+            rows.append((part["file"], "RG", None, None, None, *map(fields.get, ("ID", "SM", "LB", "PL"))))
         if rows:
-            yield flush()
-
-
-class BamDataSource(DataSource):
-    """``spark.read.format("tallyloom_bam").load(path)``: one row per BAM record."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "tallyloom_bam"
-
-    def schema(self) -> str:
-        return READS_SCHEMA
-
-    def reader(self, schema):
-        return _BamReader(self.options, header=False)
-
-
-class BamHeaderDataSource(DataSource):
-    """``spark.read.format("tallyloom_bam_header").load(path)``: header entries."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "tallyloom_bam_header"
-
-    def schema(self) -> str:
-        return HEADER_SCHEMA
-
-    def reader(self, schema):
-        return _BamReader(self.options, header=True)
-
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(BamDataSource)
-    spark.dataSource.register(BamHeaderDataSource)
 
+def read_bam(spark: SparkSession, path: str, split_bytes: int | None = SPLIT_BYTES) -> DataFrame:
+    """The alignment table of every BAM file under ``path``, the same for every ``split_bytes``.
 
-def read_bam(spark: SparkSession, path: str) -> DataFrame:
-    """The alignment table of every BAM file under ``path``."""
-    register(spark)
-    return spark.read.format("tallyloom_bam").load(path)
+    ``record_id`` is the record's virtual offset; it is unique within its file
+    and increases in file order.  ``ref_length`` and ``mate_ref_length`` are
+    the header's contig lengths; ``read_group_known`` tells whether the header
+    declares the record's read group.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in READS.items())
+    return byte_ranges(spark, path, split_bytes, "*.bam").mapInArrow(_read_ranges, schema)
 
 
 def read_bam_header(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(bam_refs, bam_read_groups)`` tables from the headers of the files under ``path``."""
-    register(spark)
-    header = spark.read.format("tallyloom_bam_header").load(path)
+    header = byte_ranges(spark, path, None, "*.bam").mapInArrow(_read_headers, HEADER_SCHEMA)
     refs = header.where("section = 'SQ'").select("bam_file", "ref_index", "ref_name", "ref_length")
     groups = header.where("section = 'RG'").select(
         "bam_file", "rg_id", "sample", "library", "platform"

@@ -84,7 +84,7 @@ RULE_CASES = [
     (66, {}, "unpaired_has_mate_data"),
     (1, {}, "pair_order_missing"),
     # No mate contig: mate position 0 is also outside 1..length, so both rules fire.
-    (99, {"mate_ref_name": None, "mate_pos": 0}, ["mate_reference_missing", "mate_position"]),
+    (99, {"mate_ref_name": None, "mate_pos": 0}, "mate_reference_missing"),
     (260, {}, "unmapped_not_primary"),
     (4, {"mapq": 60}, "mapq"),
     (0, {"cigar": None}, "mapped_incomplete"),

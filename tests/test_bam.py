@@ -47,8 +47,8 @@ def test_hand_assembled_file(spark):
         fh.write(_hand_assembled())
     rows = read_bam(spark, folder).orderBy("record_id").collect()
     assert [tuple(r)[2:] for r in rows] == [
-        ("r.1", 99, "chr1", 100, 60, "3M1I1M", "chr1", 200, 150, "ACGTN", "?@ABC", "g1"),
-        ("u.2", 4, None, 0, 0, None, None, 0, 0, None, None, None),
+        ("r.1", 99, "chr1", 1000, 100, 60, "3M1I1M", "chr1", 1000, 200, 150, "ACGTN", "?@ABC", "g1", True),
+        ("u.2", 4, None, None, 0, 0, None, None, None, 0, 0, None, None, None, None),
     ]
     refs, groups = read_bam_header(spark, folder)
     assert [tuple(r)[1:] for r in refs.collect()] == [(0, "chr1", 1000)]
@@ -62,3 +62,23 @@ def test_truncated_file_raises(spark):
         fh.write(whole[: len(whole) - 40])
     with pytest.raises(Exception):
         read_bam(spark, folder).collect()
+
+
+@pytest.mark.parametrize("block", [100, 3_000])
+def test_every_split_size_gives_the_same_rows(spark, block):
+    """Made-up reads of very different lengths, so that many cross blocks and ranges."""
+    data = b"BAM\x01" + struct.pack("<2i", 0, 1) + struct.pack("<i", 2) + b"c\x00" + struct.pack("<i", 9_000)
+    for i in range(400):
+        name, size = f"r{i}".encode() + b"\x00", (i * i) % 700
+        fixed = struct.pack("<iiBBHHHiiii", 0, i, len(name), 9, 0, 1, 0, size, -1, -1, 0)
+        body = fixed + name + struct.pack("<I", size << 4) + bytes([0x12] * ((size + 1) // 2)) + bytes([i % 60] * size)
+        data += struct.pack("<i", len(body)) + body
+    path = os.path.join(tempfile.mkdtemp(prefix="tallyloom-bam-"), "many.bam")
+    with open(path, "wb") as fh:
+        fh.write(b"".join(_block(data[i : i + block]) for i in range(0, len(data), block)) + EOF_BLOCK)
+    whole = read_bam(spark, path, None).orderBy("record_id").collect()
+    assert [r.read_name for r in whole] == [f"r{i}" for i in range(400)]
+    for split in (os.path.getsize(path) // 40, os.path.getsize(path) // 7):
+        parts = read_bam(spark, f"file:{path}", split)
+        assert parts.rdd.getNumPartitions() > 6
+        assert parts.orderBy("record_id").collect() == whole

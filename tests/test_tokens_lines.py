@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import io
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from tallyloom.operators import lines as ln
+from tallyloom.operators import snapshots
 from tallyloom.operators import tokens as tok
 from tallyloom.plans import jobs
 from tallyloom.plans import lines as plan_lines
 from tallyloom.plans import tokens as plan_tokens
-from tallyloom.sources.text import read_lines_with_offsets
+from tallyloom.sources.text import lines_in_range, read_lines_with_offsets
 
 
 def _tokens_of(spark, text):
@@ -110,6 +113,37 @@ def test_lines_of_files_with_offsets(spark):
     )
 
 
+@pytest.mark.parametrize("block", [1, 5, 1000])
+def test_every_range_size_gives_the_same_lines(block):
+    data = "ab\r\n\r\n\r\rc\né中\n\n\rlong line without an end for a while\r\nx\r".encode()
+    pieces = [(m.start(), m.group()) for m in re.finditer(rb"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+", data)]
+    for size in (1, 2, 3, 7, 20, 100):
+        got = []
+        for start in range(0, len(data), size):
+            for at, lines in lines_in_range(io.BytesIO(data), start, start + size, block):
+                for line in lines:
+                    if at < start + size:
+                        got.append((at, line))
+                    at += len(line)
+        assert got == pieces, size
+
+
+def test_language_mix_and_churn(spark):
+    rows = [
+        (1, "r", "a.py", "py", "2025-01-05 00:00:00", "x\ny\ny\n"),
+        (2, "r", "a.py", "py", "2025-02-01 00:00:00", "y\nz\r\nx"),
+        (3, "r", "b", None, "2025-02-02 00:00:00", "q"),
+        (4, "s", "c", "c", "2025-01-01 00:00:00", "1\n2"),
+        (5, "s", "c", "c", "2025-01-31 23:59:59", None),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, repo string, path string, lang string, at string, content string")
+    files = files.withColumn("committed_at", F.to_timestamp("at")).withColumn("size_bytes", F.lit(0).cast("long"))
+    churn = snapshots.code_churn(files).withColumn("month", F.col("month").cast("string"))
+    assert sorted(map(tuple, churn.collect())) == [("r", "2025-01-01", 1, 3, 0), ("r", "2025-02-01", 2, 2, 1), ("s", "2025-01-01", 2, 2, 2)]
+    mix = ln.language_mix(snapshots.latest_snapshot_content(files)).collect()
+    assert {tuple(r) for r in mix} == {("r", "py", 3, 0.75), ("r", None, 1, 0.25)}
+
+
 def _read_parts(folder):
     parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
     return b"".join(open(os.path.join(folder, p), "rb").read() for p in parts)
