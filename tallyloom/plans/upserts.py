@@ -2,16 +2,15 @@
 
 * ``LicenseUsageStore`` - daily license usage; each batch of shipped log
   lines adds its per-(day, package) sums, so late lines update their day
-  whatever batch they arrive in.  Malformed license lines go to a
-  quarantine folder per batch.
+  whatever batch they arrive in.  Malformed license lines are set aside.
 * ``FileFlagStore`` - per-file flag counters; a batch of whole BAM files
   replaces every stored row of those files.
 * ``CodeSnapshotStore`` - the current version of every repository path;
   deletions are kept as tombstones so an older version arriving late cannot
   resurrect a deleted path.
 
-All merges are group-bys or anti joins on the table keys, so they run
-distributed whatever the size of the stored table.
+All merges are group-bys or anti joins on the table keys, and rewrite only the
+parts of the stored table that hold keys of the batch.
 """
 
 from __future__ import annotations
@@ -61,30 +60,27 @@ class LicenseUsageStore:
     """Daily license usage kept current by merging batches of log lines."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.root}/usage", USAGE_SCHEMA)
-
-    def quarantine_path(self, batch_id: str) -> str:
-        return f"{self.root}/quarantine/batch_id={batch_id}"
+        self.table = VersionedTable(spark, root, USAGE_SCHEMA, part_by=["day"])
 
     def merge(self, log_batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of ``sched_log`` rows; returns False if it was merged before."""
-        if self.table.is_applied(batch_id):
-            return False
         keep = [c for c in ("line_id", "host", "shipped_at") if c in log_batch.columns]
         bad = lic.malformed_license_lines(log_batch, "line", keep=keep)
-        bad.write.mode("overwrite").parquet(self.quarantine_path(batch_id))
         sums = lic.seat_means(lic.license_samples(log_batch, "line"), ["day", "package"])
 
-        def add(current: DataFrame) -> DataFrame:
-            both = current.unionByName(sums)
+        def add(current: DataFrame, batch: DataFrame) -> DataFrame:
+            both = current.unionByName(batch)
             return both.groupBy("day", "package").agg(
                 F.sum("n_samples").alias("n_samples"),
                 F.sum("sum_available").alias("sum_available"),
                 F.sum("sum_total").alias("sum_total"),
             )
 
-        return self.table.merge(batch_id, add)
+        return self.table.merge(batch_id, sums, add, rejected=bad)
+
+    def quarantine(self) -> DataFrame:
+        """Malformed license lines of all merged batches."""
+        return self.table.rejected()
 
     def usage(self) -> DataFrame:
         """``day, package, n_samples, avg_available, avg_total`` as of the last merge."""
@@ -102,21 +98,21 @@ class FileFlagStore:
     """Per-file flag counters; re-ingesting a file replaces all of its rows."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, FLAGS_SCHEMA)
+        self.table = VersionedTable(spark, root, FLAGS_SCHEMA, part_by=["bam_file"])
 
     def merge(
         self, reads: DataFrame, refs: DataFrame, read_groups: DataFrame, batch_id: str
     ) -> bool:
         """Merge a batch of whole BAM files (their records and header rows)."""
         fresh = al.flag_summary(al.validated_reads(reads, refs, read_groups), by=["bam_file"])
-        # A file can arrive with a header and no records.
+        # A file can arrive with a header and no records: it gets one row without a metric.
         files = reads.select("bam_file").union(refs.select("bam_file")).union(read_groups.select("bam_file")).distinct()
 
-        def replace(current: DataFrame) -> DataFrame:
-            kept = current.join(files, "bam_file", "left_anti")
-            return kept.unionByName(fresh.select(*FLAGS_SCHEMA.fieldNames()))
+        def replace(current: DataFrame, batch: DataFrame) -> DataFrame:
+            kept = current.join(batch.select("bam_file").distinct(), "bam_file", "left_anti")
+            return kept.unionByName(batch.where("metric IS NOT NULL"))
 
-        return self.table.merge(batch_id, replace)
+        return self.table.merge(batch_id, files.join(fresh, "bam_file", "left").select(*FLAGS_SCHEMA.names), replace)
 
     def counters(self) -> DataFrame:
         return self.table.read()
@@ -126,12 +122,10 @@ class CodeSnapshotStore:
     """The current version of every (repo, path), merged batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, SNAPSHOT_SCHEMA)
+        self.table = VersionedTable(spark, root, SNAPSHOT_SCHEMA, part_by=["repo", "path"])
 
     def merge(self, code_files_batch: DataFrame, batch_id: str) -> bool:
-        return self.table.merge(
-            batch_id, lambda current: snapshots.merge_snapshot(current, code_files_batch)
-        )
+        return self.table.merge(batch_id, snapshots.code_versions(code_files_batch), snapshots.merge_snapshot)
 
     def snapshot(self) -> DataFrame:
         """Live rows: ``repo, path, file_id, lang, committed_at, size_bytes``."""

@@ -1,78 +1,102 @@
-"""A stored table updated by whole-batch merges, with a commit log.
-
-Each merge writes the complete new table to a fresh version folder and then
-appends ``(version, batch_id)`` to the commit log; the log append is the
-commit.  Readers take the newest logged version, so a merge that stopped
-halfway is invisible and is simply redone (its version folder is rewritten).
-A batch id already in the log is skipped, which makes re-applying a merged
-batch a no-op, and a restarted loader resumes after the last logged batch.
-
-New versions are written beside the old one, never over it, so a merge can
-read the current version while writing the next.  Old versions can be
-removed by the owner once no reader needs them.
+"""A stored table updated by merging batches, with a commit log.
+
+Rows are dealt into parts by a hash of some of their columns.  A merge reads
+and rewrites only the parts that its batch touches.  It writes to folders of its
+own and then appends one row to the commit log; that append is the commit.
+Readers take each part from the last logged merge that wrote it, so a merge that
+stopped halfway is invisible and is simply done again.
+
+Nothing is ever overwritten or removed: readers can go on with the version that
+they started on, and the owner may remove folders that no part comes from.
+A batch id already in the log is skipped, so a restarted loader can send its
+last batch again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType(), False), T.StructField("batch_id", T.StringType(), False)]
-)
+LOG_SCHEMA = "version bigint, batch_id string, attempt string, parts array<int>"
 
 
 class VersionedTable:
-    """A Parquet table under ``root`` with numbered versions and a commit log."""
+    """A Parquet table under ``root``, dealt into ``parts`` by the columns ``part_by``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_by: Sequence[str], parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.part = F.pmod(F.xxhash64(*part_by), F.lit(parts)).cast("int")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/data/v{version:012d}"
-
-    def _log(self) -> DataFrame | None:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-
-    def latest_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def is_applied(self, batch_id: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return not self._log().where(F.col("batch_id") == batch_id).isEmpty()
 
-    def read(self) -> DataFrame:
-        """The newest committed version (empty before the first commit)."""
-        version = self.latest_version()
-        if version is None:
+    def _sources(self) -> dict[int, str]:
+        """The merge that last wrote each part."""
+        written = self._log().select("version", "attempt", F.explode("parts").alias("part"))
+        return dict(written.groupBy("part").agg(F.max_by("attempt", "version")).collect())
+
+    def _read(self, sources: dict[int, str]) -> DataFrame:
+        if not sources:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path(version))
+        base = f"{self.root}/data"
+        schema = T.StructType([*self.schema, T.StructField("attempt", T.StringType()), T.StructField("part", T.IntegerType())])
+        attempts = sorted(set(sources.values()))
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/attempt={a}" for a in attempts))
 
-    def merge(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Apply ``merge(current) -> new table`` as batch ``batch_id``; False if already applied."""
+        def current(attempt: str) -> Column:
+            return (F.col("attempt") == attempt) & F.col("part").isin([p for p, a in sources.items() if a == attempt])
+
+        return rows.where(reduce(Column.__or__, map(current, attempts))).select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        """The table as of the last merge (empty before the first)."""
+        return self._read(self._sources())
+
+    def merge(
+        self,
+        batch_id: str,
+        batch: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        rejected: DataFrame | None = None,
+    ) -> bool:
+        """Replace the parts that ``batch`` touches by ``merge(their current rows, batch)``.
+
+        ``batch`` has the columns ``part_by``.  ``rejected`` rows are set aside
+        with the batch.  Returns False if the batch was merged before.
+        """
         if self.is_applied(batch_id):
             return False
-        version = (self.latest_version() or 0) + 1
-        new = merge(self.read()).select(*self.schema.fieldNames())
-        new.write.mode("overwrite").parquet(self.data_path(version))
-        entry = self.spark.createDataFrame([(version, batch_id)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        attempt = uuid.uuid4().hex
+        batch.withColumn("part", self.part).write.parquet(f"{self.root}/batches/{attempt}")
+        if rejected is not None:
+            rejected.write.parquet(f"{self.root}/rejected/attempt={attempt}")
+        batch = self.spark.read.parquet(f"{self.root}/batches/{attempt}")
+        touched = sorted(row["part"] for row in batch.select("part").distinct().collect())
+        current = self._read({part: source for part, source in self._sources().items() if part in touched})
+        merged = merge(current, batch.drop("part")).select(*self.schema.names)
+        merged.withColumn("part", self.part).write.partitionBy("part").parquet(f"{self.root}/data/attempt={attempt}")
+        version = (self._log().agg(F.max("version")).first()[0] or 0) + 1
+        entry = self.spark.createDataFrame([(version, batch_id, attempt, touched)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
+
+    def rejected(self) -> DataFrame:
+        """The rows set aside by all merged batches, with their ``batch_id``; fails if none ever came with any."""
+        rows = self.spark.read.parquet(f"{self.root}/rejected")
+        return rows.join(self._log().select("attempt", "batch_id"), "attempt").drop("attempt")

@@ -1,11 +1,11 @@
 """Durable update tables for streaming aggregates.
 
 A streaming aggregation in ``update`` mode emits, after each micro-batch,
-the new value of every key that changed.  ``UpdateSink`` writes those rows
-to ``<table>/batch_id=<n>``, overwriting that one folder, so a micro-batch
-that is replayed after a failure (same id, same input, by the engine's
-offset log) replaces its own output instead of adding to it.  The current
-table is the value from the latest batch for each key (``current_rows``).
+the new value of every key that changed.  ``UpdateSink`` adds those rows to
+``<table>/batch_id=<n>``.  A micro-batch that is replayed after a failure (same
+id, same input, by the engine's offset log) adds the same values again, which
+changes nothing: the current table is one value from the latest batch for each
+key (``current_rows``).
 
 The query's checkpoint folder holds the offsets of processed input and the
 aggregation state, so a restarted query resumes where it stopped.
@@ -31,7 +31,7 @@ class UpdateSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
-        rows.write.mode("overwrite").parquet(f"{self.table_path}/{BATCH_COLUMN}={batch_id}")
+        rows.write.mode("append").parquet(f"{self.table_path}/{BATCH_COLUMN}={batch_id}")
 
 
 def start_update_query(

@@ -11,7 +11,7 @@ from tallyloom.operators import sketches
 from tallyloom.operators import tokens as tok
 from tallyloom.plans import licenses as plan_licenses
 from tallyloom.plans import tokens as plan_tokens
-from tallyloom.plans.upserts import CodeSnapshotStore, LicenseUsageStore
+from tallyloom.plans.upserts import CodeSnapshotStore, FileFlagStore, LicenseUsageStore
 from tallyloom.streaming import counters as sc
 
 CODE = "file_id long, repo string, path string, lang string, committed_at timestamp, size_bytes long, content string"
@@ -90,7 +90,7 @@ def test_license_store_merges_and_is_idempotent(spark):
     resumed = LicenseUsageStore(spark, root)
     got = {(r.day, r.package): (r.n_samples, r.avg_available, r.avg_total) for r in resumed.usage().collect()}
     assert got == {("05-11", "p"): (2, 2.0, 5.0), ("05-12", "q"): (1, 0.0, 2.0)}
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    assert [(r.batch_id, r.reason) for r in resumed.quarantine().collect()] == [("b1", "available")]
 
 
 def test_snapshot_store_keeps_tombstones(spark):
@@ -107,6 +107,23 @@ def test_snapshot_store_keeps_tombstones(spark):
     assert [(r.path, r.file_id) for r in store.snapshot().collect()] == [("b", 4)]
 
 
+def test_files_that_arrive_again_replace_their_counters(spark):
+    reads = "record_id long, bam_file string, read_name string, flag int, ref_name string, pos int, mapq int, cigar string, mate_ref_name string, mate_pos int, tlen int, seq string, qual string, rg string"
+    refs = spark.createDataFrame([("a.bam", 0, "c1", 100), ("b.bam", 0, "c1", 100)], "bam_file string, ref_index int, ref_name string, ref_length int")
+    groups = spark.createDataFrame([], "bam_file string, rg_id string, sample string, library string, platform string")
+
+    def read(i, name, file):
+        return (i, file, name, 0, "c1", 5, 60, "4M", None, 0, 0, "ACGT", "IIII", None)
+
+    store = FileFlagStore(spark, tempfile.mkdtemp(prefix="tallyloom-flags-"))
+    first = spark.createDataFrame([read(1, "r.1", "a.bam"), read(2, "r.2", "a.bam"), read(3, "q.1", "b.bam")], reads)
+    store.merge(first, refs, groups, "1")
+    assert {tuple(r) for r in store.counters().collect()} == {("a.bam", "r", "total", 2), ("b.bam", "q", "total", 1)}
+    # The first file arrives again without records, only with its header.
+    store.merge(first.limit(0), refs.where("bam_file = 'a.bam'"), groups, "2")
+    assert {tuple(r) for r in store.counters().collect()} == {("b.bam", "q", "total", 1)}
+
+
 def _exchanges(df) -> int:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.count("Exchange")
