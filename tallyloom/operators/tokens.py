@@ -60,6 +60,18 @@ def token_postings(df: DataFrame, col: str, doc_id: str) -> DataFrame:
     )
 
 
+def token_posting_blocks(df: DataFrame, col: str, doc_id: str, block_size: int = 65_536) -> DataFrame:
+    """Inverted index in blocks: ``token, block, file_ids``.
+
+    Block b holds the sorted, distinct ids from ``b * block_size`` up to the next
+    block, so no list grows with the number of documents.  Reading a token's
+    blocks in order gives its whole list.
+    """
+    pairs = tokenize(df, col, keep=[doc_id]).distinct()
+    block = F.floor(F.col(doc_id) / F.lit(block_size)).alias("block")
+    return pairs.groupBy("token", block).agg(F.sort_array(F.collect_list(doc_id)).alias("file_ids"))
+
+
 def document_token_stats(df: DataFrame, col: str, doc_id: str) -> DataFrame:
     """Per document: ``n_lines``, ``n_tokens`` and ``n_distinct_tokens``, without a shuffle.
 

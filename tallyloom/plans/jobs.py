@@ -21,6 +21,7 @@ from tallyloom.operators import lines as ln
 from tallyloom.operators import tokens as tok
 from tallyloom.session import spread
 from tallyloom.sinks.delimited import write_delimited, write_delimited_by
+from tallyloom.sinks.stored import require_new
 from tallyloom.sources import tables
 from tallyloom.sources.bam import read_bam
 from tallyloom.sources.text import read_files, read_lines
@@ -91,6 +92,7 @@ def run_license_usage_job(
     ``on_malformed="fail"`` stops the job on the first one instead.
     """
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}_quarantine"
+    require_new(spark, output_path, quarantine_path)
     log = _log_lines(spark, input_path, input_format)
     samples = lic.license_samples(log, "line", on_malformed=on_malformed)
     report = lic.usage_report(samples)

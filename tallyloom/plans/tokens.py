@@ -50,6 +50,11 @@ def token_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tok.token_postings(_contents(spark, tables_dir, "file_id"), "content", "file_id")
 
 
+def token_posting_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index with every token's list in blocks of bounded size."""
+    return tok.token_posting_blocks(_contents(spark, tables_dir, "file_id"), "content", "file_id")
+
+
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, tokens and distinct tokens of every file version with content."""
     files = _contents(spark, tables_dir, "file_id")
@@ -115,6 +120,11 @@ TOKEN_POSTINGS_SQL = _TOKENS_CTE + """
 SELECT token, list_sort(list(DISTINCT file_id)) AS file_ids FROM occ GROUP BY token
 """
 
+TOKEN_POSTING_BLOCKS_SQL = _TOKENS_CTE + """
+SELECT token, floor(file_id / 65536)::BIGINT AS block, list_sort(list(DISTINCT file_id)) AS file_ids
+FROM occ GROUP BY ALL
+"""
+
 FILE_TOKEN_STATS_SQL = r"""
 SELECT file_id,
        len(regexp_extract_all(content, '[^\r\n]*(?:\r\n|[\r\n])|[^\r\n]+'))::BIGINT AS n_lines,

@@ -1,8 +1,8 @@
 """Typed readers for the stored tables the jobs consume.
 
-Each table is read with an explicit schema, so nothing is inferred and a
-missing or retyped column fails at read time.  Catalyst prunes the columns a
-query does not use, so reading the full schema costs nothing.
+Each table is read with an explicit schema, so no job runs to infer one.  A
+retyped column fails when it is read; a column that the files lack reads as
+NULL.  Catalyst prunes the columns a query does not use.
 """
 
 from __future__ import annotations
