@@ -5,8 +5,9 @@ are counted; lines above the limit are boilerplate, and a document that has
 little left without them is rejected.
 
 Copies of one document share all their lines, which says nothing about
-boilerplate.  So documents are told apart by the smallest and the largest hash
-among their lines, and copies, most near copies included, count once.
+boilerplate.  So documents are told apart by the set of their normalised lines,
+and copies count once, among the holders of a line as well as in the size of the
+host.  Pages that differ in a single line are different documents.
 """
 
 from __future__ import annotations
@@ -74,19 +75,20 @@ def line_hashes(text: Column) -> Column:
 def depleted_documents(docs: DataFrame, min_documents: int = 20, max_share: float = 0.01, min_left: float = 0.2) -> DataFrame:
     """Keys of the documents that are mostly boilerplate; ``docs`` has key, host and text.
 
-    A line is boilerplate if more than ``min_documents`` documents of the host,
-    and more than ``max_share`` of them, hold it.  A document is depleted if
-    less than ``min_left`` of the words on its distinct lines are left.
+    A line is boilerplate if more than ``min_documents`` different documents of
+    the host, and more than ``max_share`` of them, hold it.  A document is
+    depleted if less than ``min_left`` of the words on its distinct lines are left.
     """
     per_document = docs.select("key", "host", line_hashes(F.col("text")).alias("lines"))
     per_document = per_document.withColumns(
         {
-            "document": F.xxhash64(F.array_min("lines")["line"], F.array_max("lines")["line"]),
+            "document": F.xxhash64(F.array_sort(F.col("lines")["line"])),
             "total": F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]),
         }
     )
-    lines = checkpointed(per_document.select("key", "host", "document", "total", F.inline("lines")))
-    hosts = docs.groupBy("host").agg((F.count("*") * max_share).alias("share"))
+    per_document = checkpointed(per_document)
+    lines = per_document.select("key", "host", "document", "total", F.inline("lines"))
+    hosts = per_document.groupBy("host").agg((F.count_distinct("document") * max_share).alias("share"))
     held = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
     common = held.where(F.col("documents") > min_documents).join(hosts, "host").where("documents > share").select("host", "line")
     lost = lines.join(common, ["host", "line"]).dropDuplicates(["key", "line"]).groupBy("key")

@@ -131,6 +131,25 @@ def test_documents_that_are_mostly_shared_lines_are_rejected(spark):
     assert [r.doc_id for r in quality.quality_verdicts(rows).where("NOT kept").collect()] == [100]
 
 
+def test_pages_of_one_template_count_as_different_documents(spark):
+    r = random.Random(7)
+    template = "\n".join(sentence(r, 8) for _ in range(20))
+    pages = [(i, f"{template}\n{sentence(r, 6)}", "host") for i in range(40)]
+    articles = [(100 + i, sentence(r, 30), "host") for i in range(200)]
+    rows = spark.createDataFrame(pages + articles, "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in quality.quality_verdicts(rows).where("NOT kept").collect()} == set(range(40))
+
+
+def test_copies_do_not_raise_the_limit_for_shared_lines(spark):
+    r = random.Random(8)
+    template = sentence(r, 60)
+    pages = [(i, f"{template}\n{sentence(r, 6)}", "host") for i in range(30)]
+    copied = sentence(r, 30)
+    copies = [(100 + i, copied, "host") for i in range(4000)]
+    rows = spark.createDataFrame(pages + copies, "doc_id bigint, text string, source string")
+    assert {r.doc_id for r in quality.quality_verdicts(rows).where("NOT kept").collect()} == set(range(30))
+
+
 def test_mix_meets_capped_targets(spark):
     r = random.Random(2)
     amounts = {"a": 40, "b": 900, "c": 300, "d": 5, None: 200}
