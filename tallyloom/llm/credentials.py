@@ -23,10 +23,13 @@ CERTAIN = {
     "hex": re.compile(r"([0-9a-f]{24,})"),
 }
 SHORTEST = {"assign": 6, "access": 20, "hex": 24}
+#: Where a word of a name starts: after anything but a letter, or at a capital before a small letter.
+_WORD_START = r"(?-i:(?<![A-Za-z])|(?=[A-Z][a-z]))"
+_IDENTIFIER = rf"(?:access[\x20_.-]?key[\x20_.-]?id|{_WORD_START}(?:client|account|user|login|access|key)[_-]?(?:id|name))"
 #: Weak candidates, by the part of a credential that they may be.
 WEAK = {
-    "identifier": re.compile(r"""\b(?:client|account|user|login|access|key)[_-]?(?:id|name)["']?\x20*[:=]\x20*["']?[\w.@-]{4,}""", re.I | re.A),
-    "random": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{32,}"),
+    "identifier": re.compile(_IDENTIFIER + r"""["']?\x20*[:=]\x20*["']?[\w.@-]{4,}""", re.I | re.A),
+    "random": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]{32,}"),
     "endpoint": re.compile(r"(?:https?|s3|jdbc:\w+|amqp|redis|mongodb)://[\w.-]+", re.A),
 }
 PART = {"assign": "secret", "access": "identifier", "hex": "secret", "random": "secret", "identifier": "identifier", "endpoint": "endpoint"}

@@ -245,6 +245,27 @@ def test_weak_candidates_need_a_complement(spark):
     assert (found[5].n_assign, found[5].spans) == (1, "assign:21:40")
 
 
+NAMES = ["aws_access_key_id", "AWS_ACCESS_KEY_ID", "access_key_id", "accessKeyId"]
+NAMES += ["AWSAccessKeyId", "access-key-id", "Access key ID", "db_user_name", "smtpUserName"]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_identifiers_with_prefixes_confirm_a_secret(name):
+    # Made up for the test; neither part is a real credential.
+    identifier, secret = "ASIA" + "Q7" * 8, "aB3/" * 10
+    text = f"{name} = {identifier}\naws_secret_access_key = {secret}\n"
+    found = {kind: text[start:end] for start, end, kind in credentials.linked_spans(text, credentials.certain_spans(text))}
+    assert found.keys() == {"identifier", "random"}
+    assert found["identifier"].endswith(identifier) and found["random"] == secret
+
+
+def test_long_keys_may_have_their_only_digit_late():
+    # Made up for the test; neither part is a real credential.
+    key = "aBcD" * 15 + "7" + "xYz" * 9
+    text = f"AccountName=example;AccountKey={key}=="
+    assert text.index(key) in [start for start, _, kind in credentials.linked_spans(text, []) if kind == "random"]
+
+
 def test_unseen_misspellings_are_toxic(spark):
     r = random.Random(6)
     # Made up for the test: invented insults in invented prose.
