@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.llm import bpe, credentials, dedup, language, lengths, mixing, quality, simhash, toxicity
+from tallyloom.llm import bpe, credentials, dedup, language, lengths, mixing, quality, simhash, tokenfiles, toxicity
+from tallyloom.llm.columns import checkpoint_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +57,10 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix of sources takes of every document."""
     return mixing.mixed_sizes(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_epochs=3)
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files that hold them."""
+    files = tokenfiles.write_token_files(_table(spark, tables_dir, "documents"), checkpoint_folder(spark))
+    found = tokenfiles.read_token_files(files)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
