@@ -7,12 +7,15 @@ files in order; what a lost task wrote isn't in it.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from tallyloom.sources.splits import file_system, open_file
 #: Ids in a file, about; a document isn't cut.
 FILE_IDS = 4_000_000
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Bytes of ids in one batch of documents read back, about.
 BATCH = 8 << 20
 FILES = "task int, number int, file string, documents long, ids long"
@@ -36,30 +39,76 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in the vocabulary: itself if visible in Latin-1, else the next one from U+0100."""
+    visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def _piece_pattern(definition: dict) -> regex.Pattern | None:
+    """The pattern that cuts a word in lower case into pieces for the model, where the tokenizer does just that."""
+    steps = [step["type"] for step in (definition.get("normalizer") or {}).get("normalizers", [])]
+    cuts = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [cut["type"] for cut in cuts] != ["Split", "ByteLevel"]:
+        return None
+    split, to_bytes = cuts
+    kept = split["behavior"] == "Removed" and split["invert"] and not to_bytes["use_regex"] and not to_bytes["add_prefix_space"]
+    return regex.compile(split["pattern"]["Regex"]) if kept and "Regex" in split["pattern"] else None
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins what a space or a line feed parts.
 
-    So each distinct word between these is encoded by the library once.
+    So each distinct word between these is encoded by the library once.  Most of
+    the library's time goes into preparing the text.  Plain words, all in visible
+    Latin characters below U+0250, are composed already and need little of that;
+    they are cut here, where the tokenizer's definition allows it.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
+        self._pattern = _piece_pattern(known := json.loads(definition))
+        self._special = [token["content"] for token in known.get("added_tokens", [])]
+        self._characters = _byte_characters()
         self._forget()
 
     def _forget(self) -> None:
+        self._pieces: dict[str, list[int]] = {}
         self._words, self._ids, self._counts, self._starts = Numbering(), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _of_pieces(self, word: str) -> list[int]:
+        pieces, ids = self._pieces, []
+        for piece in self._pattern.findall(word.lower()):
+            if (known := pieces.get(piece)) is None:
+                shown = piece if piece.isascii() else "".join(map(self._characters.__getitem__, piece.encode()))
+                known = pieces[piece] = [token.id for token in self._model.tokenize(shown)]
+            ids += known
+        return ids
+
+    def _is_plain(self, word: str) -> bool:
+        return (word.isascii() or max(word) < "\u0250") and word.isprintable() and not any(s in word for s in self._special)
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        if self._pattern is None:
+            return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+        plain = list(map(self._is_plain, words))
+        others = self._tokenizer.encode_batch([w for w, own in zip(words, plain, strict=True) if not own], add_special_tokens=False)
+        rest = iter(others)
+        return [self._of_pieces(w) if own else next(rest).ids for w, own in zip(words, plain, strict=True)]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each one has."""
         if len(self._words) > REMEMBERED:
             self._forget()
         words = [self._words.of(t.replace("\n", " ").split(" ")) for t in texts]
-        new = [e.ids for e in self._tokenizer.encode_batch(list(self._words.since(len(self._counts))), add_special_tokens=False)]
+        new = self._encode_words(list(self._words.since(len(self._counts))))
         counts = np.fromiter(map(len, new), np.int64, len(new))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
         self._counts = np.concatenate([self._counts, counts])
-        self._ids = np.concatenate([self._ids, *(np.array(ids, np.uint32) for ids in new)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32, int(counts.sum()))])
         every = np.concatenate([*words, np.zeros(0, np.int32)])
         sizes = np.fromiter((self._counts[w].sum() for w in words), np.int64, len(words))
         return self._ids[rows_at(self._starts, self._counts, every)], sizes

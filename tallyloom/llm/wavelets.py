@@ -31,6 +31,7 @@ def _pack(values: np.ndarray) -> bytes:
 def write_matrix(file: BinaryIO, ids: np.ndarray, keys: np.ndarray, lengths: np.ndarray) -> None:
     """Write ids, and the key and number of ids of each document, in the order given."""
     planes = max(1, int(ids.max(initial=0)).bit_length())
+    ids = ids.astype(np.uint16 if planes <= 16 else np.uint32)
     blocks = -(-len(ids) // BLOCK)
     sizes, ones = np.zeros((planes, blocks), np.int64), np.zeros((planes, blocks), np.int64)
     for plane in range(planes):

@@ -62,6 +62,17 @@ def test_documents_read_back_as_the_library_encodes_them(spark, tmp_path, monkey
     assert {r[0]: r[1] for r in counted} == {word: (every == word).sum(), 2: (every == 2).sum()}
 
 
+def test_words_in_all_scripts_match_the_library():
+    with open(tokenfiles.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    library, own, r = Tokenizer.from_str(definition), tokenfiles.WordTokenizer(definition), random.Random(2)
+    characters = [*map(chr, range(0x250)), *"ΣσςẞK\u0301\u0307\u200b日ा", "'s", "'LL", "don't", "<|startoftext|>", "<|STARTOFTEXT|>"]
+    texts = [*characters, *("".join(r.choices(characters, k=r.randint(2, 12))) for _ in range(20_000))]
+    ids, sizes = own.encode(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == [i for e in expected for i in e]
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     files = tokenfiles.write_token_files(spark.createDataFrame([], DOCUMENTS), str(tmp_path))
     assert files.count() == 0 and tokenfiles.read_token_files(files).count() == 0
