@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,34 @@ def _piece_pattern(definition: dict) -> regex.Pattern | None:
     return regex.compile(split["pattern"]["Regex"]) if kept and "Regex" in split["pattern"] else None
 
 
+class RememberedIds:
+    """Numbers strings and keeps the ids of each one, so that it is encoded once."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        self._encode, self._strings = encode, Numbering()
+        self._ids, self._counts, self._starts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._strings)
+
+    def numbers(self, strings: list[str]) -> np.ndarray:
+        return self._strings.of(strings)
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these strings, one after the other, and how many each one has."""
+        if new := list(self._strings.since(len(self._counts))):
+            ids, counts = self._encode(new)
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
+            self._counts = np.concatenate([self._counts, counts])
+            self._ids = np.concatenate([self._ids, ids])
+        return self._ids[rows_at(self._starts, self._counts, numbers)], self._counts[numbers]
+
+
+def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum())), counts
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins what a space or a line feed parts.
 
@@ -70,48 +98,48 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        self._pattern = _piece_pattern(known := json.loads(definition))
-        self._special = [token["content"] for token in known.get("added_tokens", [])]
+        pattern = _piece_pattern(known := json.loads(definition))
+        self._pattern = pattern and regex.compile(f"{pattern.pattern}|\n")
+        special = [regex.escape(token["content"]) for token in known.get("added_tokens", [])]
+        self._special = regex.compile("|".join(special) or "(?!)")
         self._characters = _byte_characters()
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces: dict[str, list[int]] = {}
-        self._words, self._ids, self._counts, self._starts = Numbering(), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _of_pieces(self, word: str) -> list[int]:
-        pieces, ids = self._pieces, []
-        for piece in self._pattern.findall(word.lower()):
-            if (known := pieces.get(piece)) is None:
-                shown = piece if piece.isascii() else "".join(map(self._characters.__getitem__, piece.encode()))
-                known = pieces[piece] = [token.id for token in self._model.tokenize(shown)]
-            ids += known
-        return ids
+        self._words, self._pieces = RememberedIds(self._encode_words), RememberedIds(self._encode_pieces)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        shown = (p if p.isascii() else "".join(map(self._characters.__getitem__, p.encode())) for p in pieces)
+        return _joined([[] if p == "\n" else [token.id for token in self._model.tokenize(p)] for p in shown])
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Cut all words at once; a line feed stands behind each one."""
+        pieces = self._pattern.findall("\n".join([*words, ""]).lower())
+        numbers, end = self._pieces.numbers(pieces), self._pieces.numbers(["\n"])
+        ids, counts = self._pieces.of(numbers)
+        ends = np.cumsum(counts)[numbers == end]
+        return ids, np.diff(ends, prepend=0)
 
     def _is_plain(self, word: str) -> bool:
-        return (word.isascii() or max(word) < "\u0250") and word.isprintable() and not any(s in word for s in self._special)
+        return (word.isascii() or max(word) < "\u0250") and word.isprintable() and not self._special.search(word)
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        if self._pattern is None:
-            return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-        plain = list(map(self._is_plain, words))
-        others = self._tokenizer.encode_batch([w for w, own in zip(words, plain, strict=True) if not own], add_special_tokens=False)
-        rest = iter(others)
-        return [self._of_pieces(w) if own else next(rest).ids for w, own in zip(words, plain, strict=True)]
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter(map(self._is_plain, words) if self._pattern else repeat(False), bool, len(words))
+        ids, counts = self._encode_plain(list(compress(words, plain))) if plain.any() else _joined([])
+        others = self._tokenizer.encode_batch(list(compress(words, ~plain)), add_special_tokens=False)
+        other_ids, other_counts = _joined([e.ids for e in others])
+        ids, counts = np.concatenate([ids, other_ids]), np.concatenate([counts, other_counts])
+        order = np.argsort(np.argsort(~plain, kind="stable"))  # where each word's ids went
+        return ids[rows_at(np.cumsum(counts) - counts, counts, order)], counts[order]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each one has."""
         if len(self._words) > REMEMBERED:
             self._forget()
-        words = [self._words.of(t.replace("\n", " ").split(" ")) for t in texts]
-        new = self._encode_words(list(self._words.since(len(self._counts))))
-        counts = np.fromiter(map(len, new), np.int64, len(new))
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
-        self._counts = np.concatenate([self._counts, counts])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32, int(counts.sum()))])
-        every = np.concatenate([*words, np.zeros(0, np.int32)])
-        sizes = np.fromiter((self._counts[w].sum() for w in words), np.int64, len(words))
-        return self._ids[rows_at(self._starts, self._counts, every)], sizes
+        words = [self._words.numbers(t.replace("\n", " ").split(" ")) for t in texts]
+        ids, counts = self._words.of(np.concatenate([*words, np.zeros(0, np.int32)]))
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        return ids, np.diff(np.r_[0, np.cumsum(counts)][ends], prepend=0)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:

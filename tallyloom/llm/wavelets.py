@@ -18,10 +18,13 @@ from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
 
 MAGIC = b"IDPLANES"
 #: Bits in a block, the unit that is compressed and read.
 BLOCK = 1 << 16
+#: Compression of the planes; a fast one, as their lower half is close to random.
+CODEC = "zstd"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -39,8 +42,8 @@ def write_matrix(file: BinaryIO, ids: np.ndarray, keys: np.ndarray, lengths: np.
         for block in range(blocks):
             part = bits[block * BLOCK : (block + 1) * BLOCK]
             ones[plane, block] = np.count_nonzero(part)
-            sizes[plane, block] = file.write(zlib.compress(np.packbits(part).tobytes(), 1))
-        ids = np.concatenate([ids[~bits], ids[bits]])
+            sizes[plane, block] = file.write(pa.compress(np.packbits(part).tobytes(), CODEC, asbytes=True))
+        ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
     documents = _pack(np.concatenate([keys, lengths]))
     file.write(documents)
     tables = _pack(np.concatenate([[len(ids), len(keys), planes, len(documents)], sizes.ravel(), ones.ravel()]))
@@ -74,8 +77,9 @@ class TokenFile:
 
     def _read_bits(self, plane: int, block: int) -> np.ndarray:
         self._file.seek(int(self._starts[plane, block]))
-        data = zlib.decompress(self._file.read(int(self._sizes[plane, block])))
-        return np.unpackbits(np.frombuffer(data, np.uint8), count=min(BLOCK, self.size - block * BLOCK)).astype(bool)
+        bits = min(BLOCK, self.size - block * BLOCK)
+        data = pa.decompress(self._file.read(int(self._sizes[plane, block])), -(-bits // 8), CODEC, asbytes=True)
+        return np.unpackbits(np.frombuffer(data, np.uint8), count=bits).view(bool)
 
     def documents(self) -> tuple[np.ndarray, np.ndarray]:
         """Key and number of ids of every document."""
