@@ -2,8 +2,9 @@
 
 A long random string alone may be anything.  An access identifier, a secret and
 an endpoint that stand together are a credential in several parts.  So weak
-candidates of each kind are joined by position, and reported only if a part of
-another kind lies within the same scope.
+candidates of each kind are joined by position.  A possible secret is reported
+only if an identifier or an endpoint lies within the same scope, and these only
+if a secret does.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, certain: list[Span]) -> list[Span]:
-    """Weak candidates with a part of another kind in their scope."""
+    """Weak candidates with a part of another kind in their scope; one of the two has to be a secret."""
     weak = [(*m.span(), kind) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
     # A candidate inside a certain match is that match.
     ends = sorted((end, start) for start, end, _ in certain)
@@ -67,7 +68,7 @@ def linked_spans(text: str, certain: list[Span]) -> list[Span]:
         near = [(end, span[0]) for _, end in other[max(0, at - 1) : at]] + [(span[1], start) for start, _ in other[at : at + 1]]
         return any(after - before <= SCOPE and "\n\n" not in text[before:after] for before, after in near)
 
-    return [s for s in weak if any(together(s, other) for part, other in parts.items() if part != PART[s[2]])]
+    return [s for s in weak if any(together(s, other) for part, other in parts.items() if part != PART[s[2]] and "secret" in (part, PART[s[2]]))]
 
 
 def find_credentials(text: Column) -> Column:

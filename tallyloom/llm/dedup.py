@@ -88,5 +88,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each text."""
+    """The rows of ``docs`` that stay, one for each text, with all their columns.
+
+    See ``exact_duplicates`` for ties and null texts.  An empty table gives no rows.
+    """
     return exact_duplicates(docs, id_column, text_column).where("kept").select("row.*")

@@ -108,7 +108,13 @@ def mixed_sizes(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Documents without words come in every whole pass over their source; a source
+    without any words is left out.  Rows that are equal in id and text
+    are taken equally often, with all their columns.  Null is a source of its
+    own.  An empty table gives no rows.
+    """
     plan = mixing_plan(measured(docs, seed=seed), weights, max_epochs)
     rows = docs.select(F.struct("*").alias("row"), "source", draw("doc_id", "text", seed).alias("draw"))
     return _with_source(rows, plan).select("row", F.explode(F.array_repeat(F.lit(True), _repeats()))).select("row.*")

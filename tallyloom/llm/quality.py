@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.columns import SPACES, checkpointed, text_of, words
+from tallyloom.llm.columns import SPACES, checkpointed, stored, text_of, words
 
 SYMBOLS = "#*$%&|<>"
 #: Words in the windows whose repetition is measured.
@@ -63,21 +63,27 @@ def _has_word(line: Column) -> Column:
 
 
 def line_hashes(text: Column) -> Column:
-    """Hash and number of words of each distinct line with a word: lower case, digits alike, single spaces."""
+    """Hash and number of words of each distinct normalised line with a word."""
 
     def hashed(line: Column) -> Column:
-        plain = F.regexp_replace(F.regexp_replace(F.trim(F.lower(line)), r"\d", "0"), f"[{SPACES}]+", " ")
+        plain = normalised(line)
         return F.struct(F.xxhash64(plain).alias("line"), F.size(F.split(plain, " ")).alias("words"))
 
     return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), _has_word), hashed))
 
 
-def depleted_documents(docs: DataFrame, min_documents: int = 20, max_share: float = 0.01, min_left: float = 0.2) -> DataFrame:
-    """Keys of the documents that are mostly boilerplate; ``docs`` has key, host and text.
+def normalised(line: Column) -> Column:
+    """A line as it is compared: lower case, all digits alike, single spaces, none at the ends."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), f"[{SPACES}]+", " "))
+
+
+def shared_lines(docs: DataFrame, min_documents: int = 20, max_share: float = 0.01, min_left: float = 0.2) -> DataFrame:
+    """The boilerplate of each document that has some; ``docs`` has key, host and text.
 
     A line is boilerplate if more than ``min_documents`` different documents of
     the host, and more than ``max_share`` of them, hold it.  A document is
-    depleted if less than ``min_left`` of the words on its distinct lines are left.
+    ``depleted`` if less than ``min_left`` of the words on its distinct lines are
+    left without them.  ``shared`` has the hashes of its boilerplate lines.
     """
     per_document = docs.select("key", "host", line_hashes(F.col("text")).alias("lines"))
     per_document = per_document.withColumns(
@@ -92,7 +98,36 @@ def depleted_documents(docs: DataFrame, min_documents: int = 20, max_share: floa
     held = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
     common = held.where(F.col("documents") > min_documents).join(hosts, "host").where("documents > share").select("host", "line")
     lost = lines.join(common, ["host", "line"]).dropDuplicates(["key", "line"]).groupBy("key")
-    return lost.agg(F.sum("words").alias("lost"), F.max("total").alias("total")).where(F.col("total") - F.col("lost") < min_left * F.col("total")).select("key")
+    lost = lost.agg(F.sum("words").alias("lost"), F.max("total").alias("total"), F.collect_list("line").alias("shared"))
+    return lost.select("key", (F.col("total") - F.col("lost") < min_left * F.col("total")).alias("depleted"), "shared")
+
+
+def _keyed(docs: DataFrame, host_column: str) -> DataFrame:
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(host_column, F.lit("")).alias("host"), text_of("text").alias("text"))
+    return rows.withColumn("key", F.xxhash64("doc_id", "host", "text"))
+
+
+def _stored_measures(rows: DataFrame) -> DataFrame:
+    """Measures by key.  A filter on an unstored one would work out the steps before it many times over."""
+    return stored(with_measures(rows).drop("text", "host"))
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def clean_documents(docs: DataFrame, host_column: str = "source") -> DataFrame:
+    """The documents that pass ``quality_verdicts``, without the lines that many documents of their host share.
+
+    Other lines and all other columns stay as they are.  Repeated rows stay.
+    """
+    rows = _keyed(docs, host_column)
+    failed = _stored_measures(rows.drop("row")).where(_base_failed()).select("key")
+    shared = shared_lines(rows.drop("row"))
+    rows = rows.join(failed, "key", "left_anti").join(shared, "key", "left").where("depleted IS NULL OR NOT depleted")
+    own = F.filter(F.split("text", "\n"), lambda line: ~(_has_word(line) & F.array_contains("shared", F.xxhash64(normalised(line)))))
+    text = F.when(F.col("shared").isNull(), F.col("row.text")).otherwise(F.array_join(own, "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def quality_verdicts(docs: DataFrame, host_column: str = "source") -> DataFrame:
@@ -104,13 +139,11 @@ def quality_verdicts(docs: DataFrame, host_column: str = "source") -> DataFrame:
     without a name.  Repeated rows get equal results, and other columns are
     ignored.  An empty table gives no rows.
     """
-    rows = docs.select("doc_id", F.coalesce(host_column, F.lit("")).alias("host"), text_of("text").alias("text"))
-    rows = rows.withColumn("key", F.xxhash64("doc_id", "host", "text"))
-    depleted = depleted_documents(rows).withColumn("depleted", F.lit(True))
-    measures = with_measures(rows).drop("text", "host")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    rows = _keyed(docs, host_column).drop("row")
+    depleted = shared_lines(rows).where("depleted").select("key", "depleted")
+    measures = _stored_measures(rows)
     return (
-        measures.withColumn("base_failed", failed)
+        measures.withColumn("base_failed", _base_failed())
         .join(depleted, "key", "left")
         .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull())
         .drop("key", "depleted")

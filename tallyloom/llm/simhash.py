@@ -161,23 +161,37 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col
     ignored, and an empty table gives no rows.
     """
     marked = checkpointed(docs.select(F.col(id_column).alias("doc_id"), fingerprints(F.col(text_column), shingle).alias("print")))
+    found = marked.join(_components(marked, distance), "print")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _components(marked: DataFrame, distance: int) -> DataFrame:
+    """For each ``print`` of ``marked`` its component, named by a fingerprint, and that component's smallest doc_id."""
     prints = checkpointed(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    total = prints.count()
-    taken = prints.select("print").where(F.pmod(F.xxhash64("print"), F.lit(1 << 30)) <= (1 << 30) * min(1.0, SAMPLE / max(1, total)))
+    total = max(1, prints.count())
+    taken = prints.select("print").where(F.pmod(F.xxhash64("print"), F.lit(1 << 30)) <= (1 << 30) * min(1.0, SAMPLE / total))
     sample = np.array([row[0] for row in taken.collect()], np.int64)
     pairs = _near_pairs(prints.select("print"), allocate(sample, total, distance), distance)
 
     found = prints.join(connected_components(pairs), F.col("print") == F.col("node"), "left").withColumn("component", F.coalesce("component", "print"))
     lowest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = found.join(lowest, "component").select("print", "component_id")
-    return marked.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.join(lowest, "component").select("print", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller id in their component.
+    """One row of ``docs`` for each component of near duplicates.
 
-    The document with the smallest id of each component stays.  Documents
-    without an id stay, as nothing tells them apart.
+    The row with the smallest doc_id stays, null last; a digest of the whole row
+    decides between rows with the same id, and of rows that are equal throughout
+    one stays.  Null and empty texts are near duplicates of each other.  Columns
+    stay as they are, whatever their names.  An empty table gives no rows.
     """
-    dropped = near_duplicates(docs, shingle, distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "text")
+    # Two hashes, as one of 64 bits would confuse some rows of a large corpus.
+    whole = F.to_json("row", {"ignoreNullFields": "false"})
+    rows = rows.withColumns({"one": F.xxhash64(whole), "two": F.xxhash64(F.lit(1), whole)})
+    marked = checkpointed(rows.select("id", "one", "two", fingerprints(F.col("text"), shingle).alias("print")).withColumnRenamed("id", "doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "one", "two")).alias("first")
+    stay = marked.join(_components(marked, distance), "print").groupBy("component").agg(first).select("first.one", "first.two")
+    # Equal rows are joined into one before the shuffle, so that a common one doesn't fill a task.
+    return rows.select("row", "one", "two").dropDuplicates(["one", "two"]).join(stay, ["one", "two"], "left_semi").select("row.*")

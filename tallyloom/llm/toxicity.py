@@ -101,22 +101,32 @@ def _fit_passages(buckets: np.ndarray, counts: np.ndarray, passages: np.ndarray,
     return vectors @ softmax
 
 
+def _passages(words: np.ndarray) -> np.ndarray:
+    """Rows of PASSAGE words in a row that cover a text; the last row may overlap the one before."""
+    if len(words) < PASSAGE:
+        return np.resize(words, (min(1, len(words)), PASSAGE))
+    rest = words[-PASSAGE:] if len(words) % PASSAGE else words[:0]
+    return np.concatenate([words[: len(words) // PASSAGE * PASSAGE], rest]).reshape(-1, PASSAGE)
+
+
 def fit_toxicity(texts: list[str], toxic: np.ndarray, epochs: int = 4, seed: int = 0) -> ToxicityModel:
     """Learn from whole texts and their labels.
 
     At first every passage has its document's label.  That is enough to find
     the worst passage of each toxic document; the second fit learns from these
     against all passages of the other documents.
+
+    Unless there are words, toxic texts and others, nothing can tell texts apart.
+    The model then holds none of them for toxic.
     """
     numbering = Numbering()
     docs = [numbering.of(t.lower().split()) for t in texts]
     if not len(numbering) or toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))))
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, -30.0)
     buckets, counts = word_ngrams(list(numbering.since(0)))
-    rows = [d[: len(d) // PASSAGE * PASSAGE].reshape(-1, PASSAGE) for d in docs]
-    rows = [np.resize(d, (1, PASSAGE)) if len(d) and not len(r) else r for d, r in zip(docs, rows, strict=True)]
+    rows = list(map(_passages, docs))
     owner = np.repeat(np.arange(len(docs)), [len(r) for r in rows])
-    passages, label = np.concatenate([r.reshape(-1, PASSAGE) for r in rows]), toxic[owner]
+    passages, label = np.concatenate(rows), toxic[owner]
 
     def worst_of(model: ToxicityModel) -> np.ndarray:
         sums, sizes = model.word_logits(list(numbering.since(0)))
@@ -159,13 +169,17 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     return F.arrow_udf(of_batches, "double")(text)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ToxicityModel:
-    """Fit on the labelled documents, from about ``max_rows`` of them and half of these toxic if there are enough."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_length: int = 200_000) -> ToxicityModel:
+    """Fit on the labelled documents, from about ``max_rows`` of them and half of these toxic if there are enough.
+
+    Texts of more than ``max_length`` characters aren't learnt from, so that the
+    sample fits into memory.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic"), max_rows / 2 / max(1, sizes.get(True, 0))).otherwise(max_rows / 2 / max(1, sizes.get(False, 0)))
     sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 30)) <= share * (1 << 30))
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").collect()
+    rows = docs.where(F.length("text") <= max_length).select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").collect()
     return fit_toxicity([r["text"] for r in rows], np.array([r["toxic"] for r in rows], bool))
 
 
@@ -182,6 +196,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model fitted on all labels scores below 0.5."""
+    """The rows of ``docs`` that a model fitted on all labels scores below 0.5.
+
+    All rows stay if the labels don't name both toxic and other documents.  Null
+    and empty texts stay, and so do repeated rows and all columns.  An empty
+    table gives no rows.
+    """
     model = learn_toxicity(docs, labels)
     return docs.where(toxicity(F.col("text"), model) < 0.5)
