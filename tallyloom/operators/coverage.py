@@ -13,14 +13,21 @@ CIGAR_PATTERN = r"\A(?:[0-9]++[MIDNSHP=X])++\z"
 ALIGNED, ADVANCING = "M=X", "MDN=X"
 #: Contig positions whose coverage one group works out.
 WINDOW = 1 << 16
+#: Above the length of any contig, and low enough to add up.
+LONGEST = 1 << 40
 
 
-def _operations(cigar: Column) -> tuple[Column, Column]:
+def operations(cigar: Column) -> tuple[Column, Column]:
     """Codes and lengths of the operations, as two arrays."""
-    return F.regexp_extract_all(cigar, F.lit("[0-9]+(.)"), 1), F.regexp_extract_all(cigar, F.lit("([0-9]+)"), 1).cast("array<bigint>")
+    return F.regexp_extract_all(cigar, F.lit("[0-9]+(.)"), 1), _lengths(F.regexp_extract_all(cigar, F.lit("([0-9]+)"), 1))
 
 
-def _length_under(codes: str, op: Column, length: Column) -> Column:
+def _lengths(numbers: Column) -> Column:
+    """Lengths as numbers.  One that is longer than any contig counts as LONGEST."""
+    return F.transform(numbers, lambda n: F.least(F.coalesce(n.try_cast("bigint"), F.lit(LONGEST)), F.lit(LONGEST)))
+
+
+def length_under(codes: str, op: Column, length: Column) -> Column:
     return F.when(op.isin(*codes), length).otherwise(0)
 
 
@@ -36,9 +43,9 @@ def contig_coverage(reads: DataFrame, refs: DataFrame) -> DataFrame:
     counted = reads.where(~fl.any_bit(F.col("flag"), 0x704) & F.col("cigar").rlike(CIGAR_PATTERN))
     records = counted.groupBy("bam_file", "ref_name").agg(F.count("*").alias("n_records"))
 
-    ops, lengths = _operations(F.col("cigar"))
+    ops, lengths = operations(F.col("cigar"))
     blocks = counted.select("bam_file", "ref_name", "pos", ops.alias("op"), lengths.alias("length"))
-    advance = F.zip_with("op", "length", lambda op, n: _length_under(ADVANCING, op, n))
+    advance = F.zip_with("op", "length", lambda op, n: length_under(ADVANCING, op, n))
     blocks = blocks.withColumn("skip", line_starts(advance)).select("bam_file", "ref_name", "pos", F.inline(F.arrays_zip("op", "length", "skip")))
     blocks = blocks.where(F.col("op").isin(*ALIGNED)).select("bam_file", "ref_name", (F.col("pos") + F.col("skip")).alias("first"), "length")
     blocks = blocks.groupBy("bam_file", "ref_name", "first", "length").agg(F.count("*").alias("n")).join(contigs, ["bam_file", "ref_name"])
@@ -90,7 +97,7 @@ def _sequenced_end(cigar: Column, pos: Column, reverse: Column) -> Column:
     """Where the read's first sequenced base would lie on the contig if nothing were clipped."""
 
     def total(lengths: Column) -> Column:
-        return F.aggregate(lengths.cast("array<bigint>"), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
+        return F.aggregate(_lengths(lengths), F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
 
     def clipped(pattern: str) -> Column:
         return total(F.regexp_extract_all(F.regexp_extract(cigar, pattern, 0), F.lit("([0-9]+)"), 1))

@@ -68,7 +68,9 @@ def token_posting_blocks(df: DataFrame, col: str, doc_id: str, block_size: int =
     blocks in order gives its whole list.
     """
     pairs = tokenize(df, col, keep=[doc_id]).distinct()
-    block = F.floor(F.col(doc_id) / F.lit(block_size)).alias("block")
+    # Whole numbers throughout: a quotient in floating point puts large ids into the wrong block.
+    first = F.col(doc_id) - F.pmod(F.col(doc_id), F.lit(block_size))
+    block = F.call_function("div", first, F.lit(block_size)).alias("block")
     return pairs.groupBy("token", block).agg(F.sort_array(F.collect_list(doc_id)).alias("file_ids"))
 
 

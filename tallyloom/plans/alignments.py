@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import alignments as al
-from tallyloom.operators import coverage
+from tallyloom.operators import coverage, pileup
 from tallyloom.sources.tables import read_table
 
 
@@ -64,6 +64,11 @@ def duplicate_rate_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.duplicate_rate(_reads(spark, tables_dir))
 
 
+def base_pileup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bases, deletions, consensus and mismatches at every position of the panel's contigs."""
+    return pileup.base_pileup(read_table(spark, tables_dir, "panel_reads"), read_table(spark, tables_dir, "panel_refs"))
+
+
 def orphan_mates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary paired records whose other mate is missing from their file."""
     return al.orphan_mates(_reads(spark, tables_dir))

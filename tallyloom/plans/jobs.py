@@ -12,6 +12,8 @@ text, chosen with ``input_format``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from tallyloom.operators import lines as ln
 from tallyloom.operators import tokens as tok
 from tallyloom.session import spread
 from tallyloom.sinks.delimited import write_delimited, write_delimited_by
-from tallyloom.sinks.stored import require_new
+from tallyloom.sinks.stored import require_new, staged
 from tallyloom.sources import tables
 from tallyloom.sources.bam import read_bam
-from tallyloom.sources.text import read_files, read_lines
+from tallyloom.sources.text import read_lines, read_lines_with_offsets
 
 
 def _texts(spark: SparkSession, input_path: str, input_format: str, column: str, partitions: int | None = None) -> DataFrame:
@@ -87,8 +89,8 @@ def run_license_usage_job(
     """Write ``day,package,avg_available,avg_total`` lines ordered by ``package-day``.
 
     License lines with malformed seat counts are excluded and written to
-    ``quarantine_path`` (by default beside the output) as Parquet, once the
-    report is there; a job that fails leaves no quarantine behind.
+    ``quarantine_path`` (by default beside the output) as Parquet.  Both appear
+    only when both are complete; a job that fails leaves neither behind.
     ``on_malformed="fail"`` stops the job on the first one instead.
     """
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}_quarantine"
@@ -96,15 +98,16 @@ def run_license_usage_job(
     log = _log_lines(spark, input_path, input_format)
     samples = lic.license_samples(log, "line", on_malformed=on_malformed)
     report = lic.usage_report(samples)
-    write_delimited(
-        report,
-        output_path,
-        ["day", "package", "avg_available", "avg_total"],
-        sep=",",
-        order_by=["order_key"],
-    )
     keep = [c for c in ("line_id", "host", "shipped_at") if c in log.columns]
-    lic.malformed_license_lines(log, "line", keep=keep).write.mode("errorifexists").parquet(quarantine_path)
+    with staged(spark, quarantine_path) as folder:
+        lic.malformed_license_lines(log, "line", keep=keep).write.parquet(folder)
+        write_delimited(
+            report,
+            output_path,
+            ["day", "package", "avg_available", "avg_total"],
+            sep=",",
+            order_by=["order_key"],
+        )
 
 
 def license_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,22 +163,24 @@ def alignment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- file combine -----------------------------------------------------------
 
 
-def _positioned(spark: SparkSession, input_path: str, input_format: str, keep=(), partitions: int | None = None) -> DataFrame:
-    if input_format == "text":
-        files = read_files(spark, input_path)
-    else:
-        files = spread(
-            spark.read.schema(tables.CODE_FILES)
-            .parquet(input_path)
-            .where(F.col("content").isNotNull()),
-            partitions,
-        )
+def combined_lines(spark: SparkSession, *input_paths: str) -> DataFrame:
+    """Lines with byte offsets of the text files at all paths, in no order; large files are read in byte ranges."""
+    return ln.merge_lines(*(read_lines_with_offsets(spark, path) for path in input_paths))
+
+
+def _positioned(spark: SparkSession, input_path: str, keep=(), partitions: int | None = None) -> DataFrame:
+    files = spread(
+        spark.read.schema(tables.CODE_FILES)
+        .parquet(input_path)
+        .where(F.col("content").isNotNull()),
+        partitions,
+    )
     return ln.split_lines(files.select(*keep, "content"), "content", keep=keep)
 
 
 def run_file_combine_job(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Sequence[str],
     output_path: str,
     single_file: bool = False,
     input_format: str = "parquet",
@@ -183,11 +188,14 @@ def run_file_combine_job(
 ) -> None:
     """Write every line of every file as ``line<TAB>byte_offset``, sorted by line then offset.
 
-    Files from a table are also ordered by id, so that equal lines at equal
-    offsets can go to several tasks.
+    Text input may come from several paths.  Files from a table are also ordered
+    by id, so that equal lines at equal offsets can go to several tasks.
     """
-    last = ["file_id"] if input_format == "parquet" else []
-    lines = _positioned(spark, input_path, input_format, last, partitions)
+    if input_format == "text":
+        last, lines = [], combined_lines(spark, *([input_path] if isinstance(input_path, str) else input_path))
+    else:
+        last = ["file_id"]
+        lines = _positioned(spark, input_path, last, partitions)
     write_delimited(
         lines,
         output_path,
@@ -201,13 +209,13 @@ def run_file_combine_job(
 def file_combine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines of all ``code_files`` rows with offsets, in output order."""
     path = tables.table_path(tables_dir, "code_files")
-    lines = _positioned(spark, path, "parquet", ["file_id"])
+    lines = _positioned(spark, path, ["file_id"])
     return lines.orderBy("line", "byte_offset", "file_id").select("line", "byte_offset")
 
 
 def run_file_combine_by_repo(spark: SparkSession, input_path: str, output_path: str) -> None:
     """One folder per repository of ``line<TAB>byte_offset`` lines, each sorted."""
-    lines = _positioned(spark, input_path, "parquet", keep=["repo", "file_id"])
+    lines = _positioned(spark, input_path, keep=["repo", "file_id"])
     write_delimited_by(
         lines, output_path, "repo", ["line", "byte_offset"], order_by=["line", "byte_offset", "file_id"]
     )

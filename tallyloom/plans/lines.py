@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.lines import line_texts
 from tallyloom.functions.tokens import tokens
 from tallyloom.operators import lines as ln
-from tallyloom.operators import snapshots
+from tallyloom.operators import blame, snapshots
 from tallyloom.sources.tables import read_table
 
 
@@ -27,17 +27,6 @@ def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ln.split_lines(_files(spark, tables_dir, "file_id"), "content", keep=["file_id"])
 
 
-def positioned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line occurrence with its byte offset, file identity dropped."""
-    lines = ln.split_lines(_files(spark, tables_dir), "content")
-    return ln.merge_lines(lines)
-
-
-def file_combine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All lines of all files sorted by line bytes, then byte offset."""
-    return positioned_lines(spark, tables_dir).orderBy("line", "byte_offset")
-
-
 def file_combine_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with offsets per repository: ``repo, line, byte_offset``.
 
@@ -71,6 +60,11 @@ def code_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.code_churn(read_table(spark, tables_dir, "code_files"))
 
 
+def line_blame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file version that introduced each line of the current snapshot."""
+    return blame.line_blame(read_table(spark, tables_dir, "code_files"))
+
+
 _LINES_CTE = r"""
 WITH pieces AS (
   SELECT file_id, repo, p.piece, p.i

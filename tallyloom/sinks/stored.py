@@ -5,6 +5,10 @@ A folder that exists already is an error, found before any work is done.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +25,24 @@ def require_new(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(path)
 
 
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder beside ``path`` to write to, which takes its name at the end.
+
+    If anything fails before, the folder goes and ``path`` never appears.
+    """
+    beside = f"{path.rstrip('/')}.incomplete-{uuid.uuid4().hex}"
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (beside, path))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        yield beside
+    except BaseException:
+        files.delete(source, True)
+        raise
+    if not files.rename(source, target):
+        raise OSError(f"can't rename {beside} to {path}")
+
+
 def write_table(rows: DataFrame, path: str, rejected: DataFrame | None = None, rejected_path: str | None = None) -> None:
     """Write ``rows`` to a new folder, and then ``rejected`` rows to another.
 

@@ -79,6 +79,10 @@ LICENSE_POOL = T.StructType(
     ]
 )
 
+#: Targeted sequencing: alignment records without read groups, and the whole contigs.
+PANEL_READS = T.StructType([field for field in ALIGNMENTS.fields if field.name != "rg"])
+PANEL_REFS = T.StructType([T.StructField("ref_name", T.StringType()), T.StructField("bases", T.StringType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "code_files": CODE_FILES,
     "sched_log": SCHED_LOG,
@@ -86,6 +90,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "bam_refs": BAM_REFS,
     "bam_read_groups": BAM_READ_GROUPS,
     "license_pool": LICENSE_POOL,
+    "panel_reads": PANEL_READS,
+    "panel_refs": PANEL_REFS,
 }
 
 

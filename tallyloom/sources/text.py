@@ -37,12 +37,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file``, ``content`` (whole text)."""
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
-
-
 def lines_in_range(raw, start: int, stop: int, block: int = BLOCK) -> Iterator[tuple[int, list[bytes]]]:
     """The lines that start in a range, terminators included, in lists with the offset of their first byte.
 
