@@ -26,8 +26,7 @@ def context_limits(lengths: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
 
     ``documents`` have just this length; ``fitting`` are no longer, and
     ``quantile`` is their share; ``tokens`` and ``truncated_tokens`` are those of
-    all documents, whole and cut at the limit.  Without documents the quantile is
-    null.
+    all documents, whole and cut at the limit.  An empty table gives no rows.
     """
     counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
     if limits:
@@ -48,7 +47,7 @@ def context_limits(lengths: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
     suffix = Window.partitionBy("block").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     above = F.col("documents_after") + F.coalesce(F.sum("documents").over(suffix), F.lit(0))
     tokens_above = F.col("tokens_after") + F.coalesce(F.sum("tokens_here").over(suffix), F.lit(0))
-    found = counts.join(blocks, "block").withColumns({"above": above, "tokens_above": tokens_above})
+    found = counts.join(blocks.where("all_documents > 0"), "block").withColumns({"above": above, "tokens_above": tokens_above})
     return found.select(
         F.col("length").alias("context_limit"),
         "documents",

@@ -175,8 +175,7 @@ def test_limits_that_no_document_has_are_answered(spark):
         fitting = sum(n <= limit for n in sizes)
         assert (row.documents, row.fitting, row.quantile) == (sizes.count(limit), fitting, fitting / len(sizes))
         assert (row.tokens, row.truncated_tokens) == (sum(sizes), sum(min(n, limit) for n in sizes))
-    none = lengths.context_limits(spark.createDataFrame([], "length bigint"), [5]).collect()
-    assert [tuple(row) for row in none] == [(5, 0, 0, None, 0, 0)]
+    assert lengths.context_limits(spark.createDataFrame([], "length bigint"), [5]).count() == 0
 
 
 def test_language_scores_match_sums_text_by_text(spark, monkeypatch):
