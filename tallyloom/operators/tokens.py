@@ -102,3 +102,25 @@ def top_tokens(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
         .where(F.col("rank") <= k)
         .select(*by, F.col("rank").cast("int").alias("rank"), "token", "n")
     )
+
+
+def collocations(lines: DataFrame, col: str, least_score: float = 10.83) -> DataFrame:
+    """Neighbouring tokens that belong together: ``first_token, second_token, n, score``.
+
+    ``lines`` has one line per row; pairs don't reach across lines.  The score is
+    the log-likelihood ratio against independent tokens; by chance alone, one pair
+    in a thousand reaches 10.83.  Pairs are counted before anything is joined, so
+    frequent tokens cost a row per distinct neighbour.
+    """
+    found = lines.select(F.explode(F.array(tokens(col))).alias("tokens")).where(F.size("tokens") > 1)
+    neighbours = F.arrays_zip(F.col("tokens").alias("first_token"), F.slice("tokens", 2, F.size("tokens")).alias("second_token"))
+    pairs = found.select(F.inline(neighbours)).where("second_token IS NOT NULL").groupBy("first_token", "second_token").agg(F.count("*").alias("n"))
+    first = pairs.groupBy("first_token").agg(F.sum("n").cast("double").alias("a"))
+    second = pairs.groupBy("second_token").agg(F.sum("n").cast("double").alias("b"))
+    counts = pairs.join(first, "first_token").join(second, "second_token").withColumn("all", first.agg(F.sum("a")).scalar())
+
+    n, a, b, total = F.col("n"), F.col("a"), F.col("b"), F.col("all")
+    cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+    parts = [F.when(seen > 0, seen * F.log(seen / (chance / total))).otherwise(0.0) for seen, chance in cells]
+    scored = counts.where(n > a * b / total).withColumn("score", 2 * sum(parts[1:], parts[0]))
+    return scored.where(F.col("score") >= least_score).select("first_token", "second_token", "n", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import alignments as al
-from tallyloom.operators import coverage, pileup
+from tallyloom.operators import coverage, kmers, pileup
 from tallyloom.sources.tables import read_table
 
 
@@ -69,6 +69,13 @@ def base_pileup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pileup.base_pileup(read_table(spark, tables_dir, "panel_reads"), read_table(spark, tables_dir, "panel_refs"))
 
 
+def read_kmer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of 21 bases that recur in the reads of a BAM file, panel files included."""
+    needed = ["bam_file", "flag", "seq"]
+    reads = _reads(spark, tables_dir).select(needed).union(read_table(spark, tables_dir, "panel_reads").select(needed))
+    return kmers.recurring_words(reads)
+
+
 def orphan_mates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary paired records whose other mate is missing from their file."""
     return al.orphan_mates(_reads(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import licenses as lic
-from tallyloom.operators import logs
+from tallyloom.operators import logs, seats
 from tallyloom.sources.tables import read_table
 
 _LOG_KEEP = ["line_id", "host", "shipped_at"]
@@ -121,6 +121,17 @@ def node_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.node_outages(logs.first_deliveries(_log(spark, tables_dir)))
 
 
+def license_seat_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seat-hours of every package per calendar date, each log line counted once."""
+    log = logs.first_deliveries(_log(spark, tables_dir)).withColumn("log_time", logs.log_time())
+    return seats.seat_hours(lic.license_samples(log, "line", keep=["line_id", "log_time"]))
+
+
+def license_usage_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods between the dates on which a package's daily demand moved to a new level."""
+    return seats.usage_shifts(read_table(spark, tables_dir, "license_history"))
+
+
 _SAMPLES_CTE = r"""
 WITH split AS (
   SELECT line_id, host, shipped_at, line,

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.lines import line_texts
+from tallyloom.functions.lines import line_pieces, line_texts
 from tallyloom.functions.tokens import tokens
 from tallyloom.operators import lines as ln
-from tallyloom.operators import blame, snapshots
+from tallyloom.operators import blame, passages, search, snapshots
+from tallyloom.operators.tokens import collocations
 from tallyloom.sources.tables import read_table
 
 
@@ -65,6 +66,23 @@ def line_blame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blame.line_blame(read_table(spark, tables_dir, "code_files"))
 
 
+def copied_code_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 tokens that files share with older files at other paths."""
+    return passages.copied_passages(read_table(spark, tables_dir, "code_files"))
+
+
+def code_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best files of the current snapshot for every search text."""
+    files = snapshots.latest_snapshot_content(read_table(spark, tables_dir, "code_files"))
+    return search.rank_files(files, read_table(spark, tables_dir, "code_searches"))
+
+
+def token_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring tokens that occur more often than chance explains."""
+    lines = _files(spark, tables_dir).select(F.explode(line_pieces("content")).alias("line"))
+    return collocations(lines, "line")
+
+
 _LINES_CTE = r"""
 WITH pieces AS (
   SELECT file_id, repo, p.piece, p.i

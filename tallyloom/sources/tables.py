@@ -83,6 +83,18 @@ LICENSE_POOL = T.StructType(
 PANEL_READS = T.StructType([field for field in ALIGNMENTS.fields if field.name != "rg"])
 PANEL_REFS = T.StructType([T.StructField("ref_name", T.StringType()), T.StructField("bases", T.StringType())])
 
+LICENSE_HISTORY = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("package", T.StringType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("available", T.IntegerType()),
+        T.StructField("total", T.IntegerType()),
+    ]
+)
+
+CODE_SEARCHES = T.StructType([T.StructField("search_id", T.LongType()), T.StructField("text", T.StringType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "code_files": CODE_FILES,
     "sched_log": SCHED_LOG,
@@ -92,6 +104,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "license_pool": LICENSE_POOL,
     "panel_reads": PANEL_READS,
     "panel_refs": PANEL_REFS,
+    "license_history": LICENSE_HISTORY,
+    "code_searches": CODE_SEARCHES,
 }
 
 
