@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.functions import flags as fl
+from tallyloom.functions.rolling import as_lists, run_hashes, run_minima
 
 #: Bases of a word, and of the part that decides which words are counted together.
 WORD, PART = 21, 11
@@ -16,10 +23,50 @@ def other_strand(bases: Column) -> Column:
     return F.reverse(F.translate(bases, "ACGT", "TGCA"))
 
 
-def _either(length: int, start: Column) -> Column:
-    """``length`` bases from ``start`` on, or their other strand, whichever comes first."""
-    back = F.length("bases") - start - length + 2
-    return F.least(F.substr("bases", start, F.lit(length)), F.substr("back", back, F.lit(length)))
+#: Spreads the parts, so that the smallest one is rarely a run of A.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+#: Bases worked on at once, whatever the length of the reads.
+AT_ONCE = 1 << 20
+
+
+def _joined(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Texts joined up to about AT_ONCE bases, with the place of every word in them and the words per text."""
+    sizes = np.array([len(text) for text in texts], np.int64)
+    group = np.cumsum(sizes) // AT_ONCE
+    for first, last in pairwise(sorted({0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)})):
+        words = np.maximum(sizes[first:last] - WORD + 1, 0)
+        skipped = np.cumsum(sizes[first:last] - words) - (sizes[first:last] - words)
+        yield "".join(texts[first:last]), np.arange(words.sum()) + np.repeat(skipped, words), words
+
+
+def either_strand(text: str, length: int) -> np.ndarray:
+    """Each run of ``length`` bases as a number of base 4, from the strand where it is smaller."""
+    digits = np.searchsorted(np.frombuffer(b"ACGT", np.uint8), np.frombuffer(text.encode(), np.uint8))
+    return np.minimum(run_hashes(digits, length, 4), run_hashes(3 - digits[::-1], length, 4)[::-1])
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("part", "start", "size")])))
+def stretches(bases: pa.Array) -> pa.Array:
+    """Where the smallest part of the words changes along each text of A, C, G and T."""
+    found = []
+    for text, places, words in _joined(bases.to_pylist()):
+        smallest = run_minima(either_strand(text, PART) * SPREAD, WORD - PART + 1)[places].view(np.int64)
+        nth = np.arange(len(places)) - np.repeat(np.cumsum(words) - words, words)
+        changes = np.flatnonzero((nth == 0) | (smallest != np.roll(smallest, 1)))
+        columns = np.column_stack((smallest[changes], nth[changes] + 1, np.diff(changes, append=len(places)) + WORD - 1))
+        found += np.split(columns, np.searchsorted(changes, np.cumsum(words)[:-1]))
+    return as_lists(found, "part", "start", "size")
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def word_numbers(bases: pa.Array) -> pa.Array:
+    """The words of each text, as numbers."""
+    found = []
+    for text, places, words in _joined(bases.to_pylist()):
+        found += np.split(either_strand(text, WORD)[places], np.cumsum(words)[:-1])
+    return as_lists(found)
 
 
 def recurring_words(reads: DataFrame) -> DataFrame:
@@ -34,25 +81,14 @@ def recurring_words(reads: DataFrame) -> DataFrame:
     """
     counted = reads.where(~fl.any_bit(F.col("flag"), fl.SECONDARY | fl.SUPPLEMENTARY))
     clean = counted.select("bam_file", F.explode(F.regexp_extract_all(F.upper("seq"), F.lit(f"[ACGT]{{{WORD},}}"), 0)).alias("bases"))
-    clean = clean.select("bam_file", "bases", F.explode(F.array(other_strand(F.col("bases")))).alias("back"))
-
-    parts = F.transform(F.sequence(F.lit(1), F.length("bases") - (PART - 1)), lambda i: F.xxhash64(_either(PART, i)))
-    clean = clean.select("bam_file", "bases", F.explode(F.array(parts)).alias("parts"))
-    words = F.sequence(F.lit(1), F.length("bases") - (WORD - 1))
-    smallest = F.transform(words, lambda i: F.array_min(F.slice("parts", i, WORD - PART + 1)))
-    clean = clean.select("bam_file", "bases", F.explode(F.array(smallest)).alias("smallest"))
-    changes = F.filter(words, lambda i: (i == 1) | (F.get("smallest", i - 1) != F.get("smallest", i - 2)))
-    clean = clean.select("bam_file", "bases", "smallest", F.explode(F.array(changes)).alias("starts"))
-
-    def stretch(start: Column, nth: Column) -> Column:
-        end = F.coalesce(F.get("starts", nth + 1), F.length("bases") - (WORD - 2))
-        return F.struct(F.get("smallest", start - 1).alias("part"), F.substr("bases", start, end - start + (WORD - 1)).alias("bases"))
-
-    stretches = clean.select("bam_file", F.inline(F.transform("starts", stretch)))
-    stretches = stretches.withColumn("bases", F.least("bases", other_strand(F.col("bases")))).groupBy("bam_file", "part", "bases").agg(F.count("*").alias("n"))
+    found = clean.select("bam_file", "bases", F.explode(stretches("bases")).alias("at"))
+    bases = F.substr("bases", F.col("at.start").cast("int"), F.col("at.size").cast("int"))
+    found = found.select("bam_file", "at.part", bases.alias("bases"))
+    found = found.withColumn("bases", F.least("bases", other_strand(F.col("bases")))).groupBy("bam_file", "part", "bases").agg(F.count("*").alias("n"))
 
     # A word always has the same smallest part, so its counts meet without another shuffle.
-    together = stretches.repartition("bam_file", "part").withColumn("back", other_strand(F.col("bases")))
-    cut = together.select("bam_file", "part", "bases", "back", "n", F.explode(F.sequence(F.lit(1), F.length("bases") - (WORD - 1))).alias("start"))
-    cut = cut.select("bam_file", "part", _either(WORD, F.col("start")).alias("kmer"), "n")
-    return cut.groupBy("bam_file", "part", "kmer").agg(F.sum("n").alias("n")).where("n > 1").select("bam_file", "kmer", "n")
+    together = found.repartition("bam_file", "part")
+    words = together.select("bam_file", "part", "n", F.explode(word_numbers("bases")).alias("number"))
+    words = words.groupBy("bam_file", "part", "number").agg(F.sum("n").alias("n")).where("n > 1")
+    digits = F.lpad(F.conv(F.col("number").cast("string"), 10, 4), WORD, "0")
+    return words.select("bam_file", F.translate(digits, "0123", "ACGT").alias("kmer"), "n")

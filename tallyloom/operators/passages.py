@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyloom.functions.rolling import as_lists, rows_of, run_hashes, run_minima
 from tallyloom.functions.tokens import tokens
 
 #: Successive tokens that make a passage, and those that can be its anchor.
 PASSAGE, ANCHOR = 50, 15
 
 
-def _once(column: Column) -> Column:
-    """The value from a generator, so that lambdas that use it don't work it out for each element."""
-    return F.explode(F.array(column))
+#: Odd factors of two independent hashes.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _anchored(files: DataFrame, *keep: str) -> DataFrame:
-    """Files of at least one passage: ``keep...``, ``codes`` of their tokens, and the ``anchors`` of their passages.
+def _anchors(codes: np.ndarray) -> np.ndarray:
+    """The anchor of every passage: the smallest hash among its short runs of tokens.
 
-    The anchor of a passage is the smallest hash among its short runs of tokens.
     Equal passages have equal anchors, and neighbours mostly share theirs.
     """
-    codes = files.select(*keep, _once(F.transform(tokens("content"), lambda t: F.xxhash64(t))).alias("codes")).where(F.size("codes") >= PASSAGE)
-    starts = F.sequence(F.lit(1), F.size("codes") - (ANCHOR - 1))
-    short = codes.select(*keep, "codes", _once(F.transform(starts, lambda i: F.xxhash64(F.slice("codes", i, ANCHOR)))).alias("short"))
-    starts = F.sequence(F.lit(1), F.size("codes") - (PASSAGE - 1))
-    anchors = F.transform(starts, lambda i: F.array_min(F.slice("short", i, PASSAGE - ANCHOR + 1)))
-    return short.select(*keep, "codes", _once(anchors).alias("anchors"))
+    return run_minima(run_hashes(codes, ANCHOR, FACTORS[0]).view(np.int64), PASSAGE - ANCHOR + 1)
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def passage_anchors(codes: pa.Array) -> pa.Array:
+    """The distinct anchors of each file, given the hashes of its tokens."""
+    return as_lists([np.unique(_anchors(row)) for row in rows_of(codes)])
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("one", "two")])))
+def anchored_passages(codes: pa.Array, anchors: pa.Array) -> pa.Array:
+    """The distinct passages of each file that have one of the given anchors, as two hashes."""
+    found = []
+    for row, wanted in zip(rows_of(codes), rows_of(anchors), strict=True):
+        kept = np.isin(_anchors(row), wanted)
+        hashes = np.column_stack([run_hashes(row, PASSAGE, factor).view(np.int64)[kept] for factor in FACTORS])
+        found.append(np.unique(hashes, axis=0))
+    return as_lists(found, "one", "two")
 
 
 def copied_passages(files: DataFrame) -> DataFrame:
@@ -42,19 +56,12 @@ def copied_passages(files: DataFrame) -> DataFrame:
     compared by 128 bits of hash.
     """
     place = F.xxhash64("repo", "path").alias("place")
-    anchors = _anchored(files.select("file_id", place, "content"), "file_id", "place").select("file_id", "place", F.explode(F.array_distinct("anchors")).alias("anchor"))
+    codes = F.transform(tokens("content"), lambda token: F.xxhash64(token))
+    anchors = files.select("file_id", place, F.explode(passage_anchors(codes)).alias("anchor"))
     spread = anchors.groupBy("anchor").agg(F.min("place").alias("one"), F.max("place").alias("other")).where("one != other").select("anchor")
     shared = anchors.join(spread, "anchor", "left_semi").groupBy("file_id").agg(F.collect_list("anchor").alias("shared"))
 
-    kept = _anchored(files.join(shared, "file_id"), "file_id", "committed_at", "shared")
-
-    def passage(anchor: Column, start: Column) -> Column:
-        codes = F.slice("codes", start + 1, PASSAGE)
-        return F.when(F.array_contains("shared", anchor), F.struct(F.xxhash64(codes).alias("one"), F.xxhash64(F.lit(1), codes).alias("two")))
-
-    passages = kept.select("file_id", "committed_at", F.explode(F.transform("anchors", passage)).alias("passage")).where("passage IS NOT NULL")
-    passages = passages.select("file_id", "committed_at", "passage.*").distinct()
-
+    passages = files.join(shared, "file_id").select("file_id", "committed_at", F.inline(anchored_passages(codes, "shared")))
     oldest = F.min(F.struct("committed_at", "file_id"))["file_id"].alias("origin_id")
     origins = passages.groupBy("one", "two").agg(oldest, F.count("*").alias("n")).where("n > 1").drop("n")
     copies = passages.join(origins, ["one", "two"]).where("file_id != origin_id").groupBy("file_id", "origin_id").agg(F.count("*").alias("n_passages"))

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tallyloom.operators import kmers, passages, search
@@ -88,6 +89,15 @@ def test_collocations_match_the_four_cells(spark):
     assert ("new", "york") in {k[:2] for k in expected}
 
 
+def test_reads_are_worked_on_in_groups_of_bounded_size(monkeypatch):
+    r = random.Random(8)
+    texts = pa.array(["".join(r.choices("ACGT", k=r.randint(21, 80))) for _ in range(60)])
+    whole = kmers.stretches.func(texts), kmers.word_numbers.func(texts)
+    monkeypatch.setattr(kmers, "AT_ONCE", 100)
+    assert (kmers.stretches.func(texts), kmers.word_numbers.func(texts)) == whole
+    assert len(kmers.stretches.func(texts[:0])) == 0
+
+
 def test_recurring_words_match_every_word_cut(spark):
     r = random.Random(7)
     swap = str.maketrans("ACGT", "TGCA")
