@@ -1,8 +1,9 @@
-"""Command line for the four batch jobs, for use with spark-submit or python -m.
+"""Command line for the batch jobs, for use with spark-submit or python -m.
 
     python -m tallyloom tokens   INPUT OUTPUT [--text] [--column content]
     python -m tallyloom licenses INPUT OUTPUT [--text] [--quarantine PATH] [--fail-on-malformed]
     python -m tallyloom flags    ALIGNMENTS OUTPUT [--refs PATH --read-groups PATH | --bam]
+    python -m tallyloom variants READS REFS OUTPUT
     python -m tallyloom combine  INPUT OUTPUT [--text] [--single-file]
 
 INPUT is a Parquet table (the default) or, with --text, raw text files.  The
@@ -38,6 +39,10 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--refs")
     f.add_argument("--read-groups")
     f.add_argument("--bam", action="store_true")
+    v = sub.add_parser("variants", help="variants of targeted sequencing")
+    v.add_argument("reads")
+    v.add_argument("refs")
+    v.add_argument("output")
     c = sub.add_parser("combine", help="all lines sorted, with byte offsets")
     c.add_argument("input")
     c.add_argument("output")
@@ -67,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
             read_groups_path=args.read_groups,
             input_format="bam" if args.bam else "parquet",
         )
+    elif args.job == "variants":
+        jobs.run_panel_variant_job(spark, args.reads, args.refs, args.output)
     else:
         jobs.run_file_combine_job(spark, args.input, args.output, single_file=args.single_file, input_format=fmt)
 

@@ -21,6 +21,7 @@ from tallyloom.operators import alignments as al
 from tallyloom.operators import licenses as lic
 from tallyloom.operators import lines as ln
 from tallyloom.operators import tokens as tok
+from tallyloom.operators.pileup import variants
 from tallyloom.session import spread
 from tallyloom.sinks.delimited import write_delimited, write_delimited_by
 from tallyloom.sinks.stored import require_new, staged
@@ -160,6 +161,26 @@ def alignment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# -- panel variants ---------------------------------------------------------
+
+
+def run_panel_variant_job(spark: SparkSession, reads_path: str, refs_path: str, output_path: str) -> None:
+    """Write the variants of every BAM file as a Parquet table, from reads without duplicate flags.
+
+    An output folder that exists is an error; it appears only when the job succeeds.
+    """
+    require_new(spark, output_path)
+    reads = spark.read.schema(tables.PANEL_READS).parquet(reads_path)
+    refs = spark.read.schema(tables.PANEL_REFS).parquet(refs_path)
+    with staged(spark, output_path) as folder:
+        variants(reads, refs).write.parquet(folder)
+
+
+def panel_variant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The variants of every BAM file of the panel."""
+    return variants(tables.read_table(spark, tables_dir, "panel_reads"), tables.read_table(spark, tables_dir, "panel_refs"))
+
+
 # -- file combine -----------------------------------------------------------
 
 
