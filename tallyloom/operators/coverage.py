@@ -106,8 +106,8 @@ def _sequenced_end(cigar: Column, pos: Column, reverse: Column) -> Column:
     return F.when(reverse, pos - 1 + advance + clipped(r"([0-9]+[SH])+$")).otherwise(pos - clipped("^([0-9]+[SH])+"))
 
 
-def mark_duplicates(reads: DataFrame) -> DataFrame:
-    """``record_id, duplicate`` for every record, from positions instead of the flag.
+def duplicates(reads: DataFrame) -> DataFrame:
+    """``record_id`` of every duplicate, from positions instead of the flag.
 
     Mapped primary reads start at an end: contig, strand and unclipped position.
     Pairs with the same two ends are copies, and so are single reads with the
@@ -140,5 +140,10 @@ def mark_duplicates(reads: DataFrame) -> DataFrame:
     kept_single = single.groupBy("bam_file", "end").agg(best).join(taken, ["bam_file", "end"], "left")
     copies = single.join(kept_single, ["bam_file", "end"]).where("taken OR record_id != best_id")
 
-    marked = found.join(worse, ["bam_file", "name"], "left_semi").select("record_id").union(copies.select("record_id"))
-    return reads.select("record_id").join(marked.withColumn("marked", F.lit(True)), "record_id", "left").select("record_id", F.col("marked").isNotNull().alias("duplicate"))
+    return found.join(worse, ["bam_file", "name"], "left_semi").select("record_id").union(copies.select("record_id"))
+
+
+def mark_duplicates(reads: DataFrame) -> DataFrame:
+    """``record_id, duplicate`` for every record; see ``duplicates``."""
+    marked = duplicates(reads).withColumn("marked", F.lit(True))
+    return reads.select("record_id").join(marked, "record_id", "left").select("record_id", F.col("marked").isNotNull().alias("duplicate"))

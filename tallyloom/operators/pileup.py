@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import flags as fl
 from tallyloom.functions.lines import line_starts
-from tallyloom.operators.coverage import ADVANCING, ALIGNED, CIGAR_PATTERN, length_under, mark_duplicates, operations
+from tallyloom.operators.coverage import ADVANCING, ALIGNED, CIGAR_PATTERN, duplicates, length_under, operations
 
 #: Operations that advance in the read.
 READING = "M=XIS"
@@ -78,7 +78,7 @@ def variants(reads: DataFrame, refs: DataFrame, least_reads: int = 3, least_shar
     bases below GOOD_QUALITY and positions where the reference has no base.
     """
     counted = reads.where(~fl.any_bit(F.col("flag"), 0xB04) & (F.length("seq") == F.length("qual")))
-    counted = counted.join(mark_duplicates(reads).where("duplicate"), "record_id", "left_anti")
+    counted = counted.join(duplicates(reads), "record_id", "left_anti")
     blocks = _placed(counted, refs, "seq", "qual").where("op != 'D'")
     bases = F.arrays_zip(F.split(F.upper("seq"), "").alias("base"), F.split("qual", "").alias("code"))
     good = blocks.select("bam_file", "ref_name", "first", F.posexplode(bases).alias("place", "at")).where(F.ascii("at.code") - 33 >= GOOD_QUALITY)
