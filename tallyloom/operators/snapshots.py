@@ -55,17 +55,6 @@ def code_files_latest(code_files: DataFrame) -> DataFrame:
     return live_snapshot(snapshot_state(code_versions(code_files)))
 
 
-def merge_snapshot(state: DataFrame, versions: DataFrame) -> DataFrame:
-    """Fold a batch of ``code_versions`` into a stored snapshot state.
-
-    The merge is a union followed by the same greatest-version reduction, so
-    applying a batch twice, or batches out of order, gives the same state.
-    """
-    return snapshot_state(
-        state.select(*CODE_KEYS, *CODE_ORDER, *CODE_PAYLOAD).unionByName(versions)
-    )
-
-
 def latest_snapshot_content(code_files: DataFrame) -> DataFrame:
     """The full rows (content included) of the current, non-deleted versions.
 

@@ -3,56 +3,32 @@
 * ``LicenseUsageStore`` - daily license usage; each batch of shipped log
   lines adds its per-(day, package) sums, so late lines update their day
   whatever batch they arrive in.  Malformed license lines are set aside.
-* ``FileFlagStore`` - per-file flag counters; a batch of whole BAM files
-  replaces every stored row of those files.
+* ``FileFlagStore`` - per-file flag counters; a file's rows come from the batch
+  with the greatest id that holds the file.
 * ``CodeSnapshotStore`` - the current version of every repository path;
   deletions are kept as tombstones so an older version arriving late cannot
   resurrect a deleted path.
 
-All merges are group-bys or anti joins on the table keys, and rewrite only the
-parts of the stored table that hold keys of the batch.
+Batches are numbered.  Each is reduced to its counters and stored once, and the
+current table is a group-by over those counters.  Merging a batch again changes
+nothing, so a restarted loader can send its last batch once more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyloom.operators import alignments as al
 from tallyloom.operators import licenses as lic
 from tallyloom.operators import snapshots
-from tallyloom.sinks.versioned import VersionedTable
-
-USAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.StringType()),
-        T.StructField("package", T.StringType()),
-        T.StructField("n_samples", T.LongType()),
-        T.StructField("sum_available", T.LongType()),
-        T.StructField("sum_total", T.LongType()),
-    ]
-)
-
-FLAGS_SCHEMA = T.StructType(
-    [
-        T.StructField("bam_file", T.StringType()),
-        T.StructField("prefix", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
+from tallyloom.sinks.batches import add_batch, read_batches
 
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("repo", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("file_id", T.LongType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-    ]
+USAGE_SCHEMA = "day string, package string, n_samples bigint, sum_available bigint, sum_total bigint"
+REJECTED_SCHEMA = "line_id bigint, host string, shipped_at timestamp, line string, reason string"
+FLAGS_SCHEMA = "bam_file string, prefix string, metric string, n bigint"
+VERSIONS_SCHEMA = (
+    "repo string, path string, committed_at timestamp, file_id bigint, deleted boolean, lang string, size_bytes bigint"
 )
 
 
@@ -60,37 +36,27 @@ class LicenseUsageStore:
     """Daily license usage kept current by merging batches of log lines."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, USAGE_SCHEMA, part_by=["day"])
+        self.spark = spark
+        self.root = root
 
-    def merge(self, log_batch: DataFrame, batch_id: str) -> bool:
+    def merge(self, log_batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of ``sched_log`` rows; returns False if it was merged before."""
-        keep = [c for c in ("line_id", "host", "shipped_at") if c in log_batch.columns]
-        bad = lic.malformed_license_lines(log_batch, "line", keep=keep)
         sums = lic.seat_means(lic.license_samples(log_batch, "line"), ["day", "package"])
-
-        def add(current: DataFrame, batch: DataFrame) -> DataFrame:
-            both = current.unionByName(batch)
-            return both.groupBy("day", "package").agg(
-                F.sum("n_samples").alias("n_samples"),
-                F.sum("sum_available").alias("sum_available"),
-                F.sum("sum_total").alias("sum_total"),
-            )
-
-        return self.table.merge(batch_id, sums, add, rejected=bad)
+        bad = lic.malformed_license_lines(log_batch, "line", keep=["line_id", "host", "shipped_at"])
+        return add_batch(self.spark, self.root, batch_id, {"usage": sums, "rejected": bad})
 
     def quarantine(self) -> DataFrame:
-        """Malformed license lines of all merged batches."""
-        return self.table.rejected()
+        """Malformed license lines of all merged batches, with their ``batch_id``."""
+        return read_batches(self.spark, self.root, "rejected", REJECTED_SCHEMA)
 
     def usage(self) -> DataFrame:
         """``day, package, n_samples, avg_available, avg_total`` as of the last merge."""
-        n = F.col("n_samples")
-        return self.table.read().select(
-            "day",
-            "package",
-            "n_samples",
-            (F.col("sum_available") / n).alias("avg_available"),
-            (F.col("sum_total") / n).alias("avg_total"),
+        sums = read_batches(self.spark, self.root, "usage", USAGE_SCHEMA)
+        n = F.sum("n_samples")
+        return sums.groupBy("day", "package").agg(
+            n.alias("n_samples"),
+            (F.sum("sum_available") / n).alias("avg_available"),
+            (F.sum("sum_total") / n).alias("avg_total"),
         )
 
 
@@ -98,35 +64,39 @@ class FileFlagStore:
     """Per-file flag counters; re-ingesting a file replaces all of its rows."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, FLAGS_SCHEMA, part_by=["bam_file"])
+        self.spark = spark
+        self.root = root
+
+    def merge(self, reads: DataFrame, refs: DataFrame, read_groups: DataFrame, batch_id: int) -> bool:
+        """Merge a batch of whole BAM files (their records and header rows).
 
-    def merge(
-        self, reads: DataFrame, refs: DataFrame, read_groups: DataFrame, batch_id: str
-    ) -> bool:
-        """Merge a batch of whole BAM files (their records and header rows)."""
+        Returns False if it was merged before.
+        """
         fresh = al.flag_summary(al.validated_reads(reads, refs, read_groups), by=["bam_file"])
         # A file can arrive with a header and no records: it gets one row without a metric.
         files = reads.select("bam_file").union(refs.select("bam_file")).union(read_groups.select("bam_file")).distinct()
-
-        def replace(current: DataFrame, batch: DataFrame) -> DataFrame:
-            kept = current.join(batch.select("bam_file").distinct(), "bam_file", "left_anti")
-            return kept.unionByName(batch.where("metric IS NOT NULL"))
-
-        return self.table.merge(batch_id, files.join(fresh, "bam_file", "left").select(*FLAGS_SCHEMA.names), replace)
+        return add_batch(self.spark, self.root, batch_id, {"flags": files.join(fresh, "bam_file", "left")})
 
     def counters(self) -> DataFrame:
-        return self.table.read()
+        """``bam_file, prefix, metric, n`` as of the last merge."""
+        rows = read_batches(self.spark, self.root, "flags", FLAGS_SCHEMA)
+        latest = rows.groupBy("bam_file").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["bam_file", "batch_id"]).where("metric IS NOT NULL").drop("batch_id")
 
 
 class CodeSnapshotStore:
     """The current version of every (repo, path), merged batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, SNAPSHOT_SCHEMA, part_by=["repo", "path"])
+        self.spark = spark
+        self.root = root
 
-    def merge(self, code_files_batch: DataFrame, batch_id: str) -> bool:
-        return self.table.merge(batch_id, snapshots.code_versions(code_files_batch), snapshots.merge_snapshot)
+    def merge(self, code_files_batch: DataFrame, batch_id: int) -> bool:
+        """Merge a batch of file versions; returns False if it was merged before."""
+        versions = snapshots.snapshot_state(snapshots.code_versions(code_files_batch))
+        return add_batch(self.spark, self.root, batch_id, {"versions": versions})
 
     def snapshot(self) -> DataFrame:
         """Live rows: ``repo, path, file_id, lang, committed_at, size_bytes``."""
-        return snapshots.live_snapshot(self.table.read())
+        versions = read_batches(self.spark, self.root, "versions", VERSIONS_SCHEMA)
+        return snapshots.live_snapshot(snapshots.snapshot_state(versions))

@@ -30,8 +30,10 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder beside ``path`` to write to, which takes its name at the end.
 
     If anything fails before, the folder goes and ``path`` never appears.
+    Its name starts with ``_``, so readers of the parent folder skip it.
     """
-    beside = f"{path.rstrip('/')}.incomplete-{uuid.uuid4().hex}"
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    beside = f"{parent}{slash}_{name}.incomplete-{uuid.uuid4().hex}"
     source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (beside, path))
     files = target.getFileSystem(spark._jsc.hadoopConfiguration())
     try:

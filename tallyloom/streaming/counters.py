@@ -28,6 +28,12 @@ from tallyloom.operators import tokens as tok
 from tallyloom.sources import tables
 from tallyloom.streaming.updates import current_rows, run_to_end, start_update_query
 
+# What each stored result has one row for.
+TOKEN_KEYS = ["token"]
+USAGE_KEYS = ["day", "package"]
+ALERT_KEYS = ["package", "day", "hour"]
+FLAG_KEYS = ["prefix"]
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -69,11 +75,11 @@ def start_token_counts(
     code_files: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
     counts = tok.token_counts(code_files.where(F.col("content").isNotNull()), "content")
-    return start_update_query(counts, paths.table, paths.checkpoint, available_now=available_now)
+    return start_update_query(counts, paths.table, paths.checkpoint, TOKEN_KEYS, available_now=available_now)
 
 
 def token_counts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return current_rows(spark, paths.table, ["token"])
+    return current_rows(spark, paths.table, TOKEN_KEYS)
 
 
 # -- license usage ----------------------------------------------------------
@@ -89,7 +95,7 @@ def start_license_usage(
     """
     samples = lic.license_samples(log, "line")
     sums = lic.seat_means(samples, ["day", "package"])
-    usage = start_update_query(sums, paths.table, paths.checkpoint, available_now=available_now)
+    usage = start_update_query(sums, paths.table, paths.checkpoint, USAGE_KEYS, available_now=available_now)
     bad = lic.malformed_license_lines(log, "line", keep=["line_id", "host", "shipped_at"])
     writer = (
         bad.writeStream.format("parquet")
@@ -103,7 +109,7 @@ def start_license_usage(
 
 
 def license_usage_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    sums = current_rows(spark, paths.table, ["day", "package"])
+    sums = current_rows(spark, paths.table, USAGE_KEYS)
     n = F.col("n_samples")
     return sums.select(
         "day",
@@ -123,11 +129,11 @@ def start_exhaustion_alerts(
     """Each micro-batch emits the alerts it raised or updated (late lines included)."""
     samples = lic.license_samples(log, "line", extra=["time"])
     alerts = lic.exhaustion_alerts(samples)
-    return start_update_query(alerts, paths.table, paths.checkpoint, available_now=available_now)
+    return start_update_query(alerts, paths.table, paths.checkpoint, ALERT_KEYS, available_now=available_now)
 
 
 def exhaustion_alerts_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return current_rows(spark, paths.table, ["package", "day", "hour"]).select(
+    return current_rows(spark, paths.table, ALERT_KEYS).select(
         "package", "day", "hour", "n_exhausted", "first_time"
     )
 
@@ -155,11 +161,11 @@ def start_flag_counters(
         F.count_if(F.col("invalid")).alias("invalid"),
         F.count(F.lit(1)).alias("total"),
     )
-    return start_update_query(counters, paths.table, paths.checkpoint, available_now=available_now)
+    return start_update_query(counters, paths.table, paths.checkpoint, FLAG_KEYS, available_now=available_now)
 
 
 def flag_counters_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    wide = current_rows(spark, paths.table, ["prefix"])
+    wide = current_rows(spark, paths.table, FLAG_KEYS)
     long_form = wide.unpivot(["prefix"], fl.METRICS, "metric", "n")
     return long_form.where(F.col("n") > 0)
 

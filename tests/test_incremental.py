@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import sketches
@@ -12,7 +13,9 @@ from tallyloom.operators import tokens as tok
 from tallyloom.plans import licenses as plan_licenses
 from tallyloom.plans import tokens as plan_tokens
 from tallyloom.plans.upserts import CodeSnapshotStore, FileFlagStore, LicenseUsageStore
+from tallyloom.sinks.batches import add_batch, read_batches
 from tallyloom.streaming import counters as sc
+from tallyloom.streaming.updates import UpdateSink, current_rows
 
 CODE = "file_id long, repo string, path string, lang string, committed_at timestamp, size_bytes long, content string"
 
@@ -68,6 +71,25 @@ def test_token_stream_survives_restart(spark):
     assert got == {"int": 3, "x": 1, "y": 1}
 
 
+def test_totals_replace_older_updates(spark):
+    path = tempfile.mkdtemp(prefix="tallyloom-updates-")
+    sink = UpdateSink(path, ["k"], total_every=2)
+
+    def send(batch_id, *rows):
+        sink(spark.createDataFrame(rows, "k string, n long"), batch_id)
+        return {tuple(r) for r in current_rows(spark, path, ["k"]).collect()}
+
+    assert send(0, ("a", 1), ("b", 1)) == {("a", 1), ("b", 1)}
+    assert send(1, ("a", 2)) == {("a", 2), ("b", 1)}
+    assert send(1, ("a", 2)) == {("a", 2), ("b", 1)}  # replayed after a failure
+    assert send(2, ("a", 3), (None, 5)) == {("a", 3), ("b", 1), (None, 5)}
+    assert send(3, ("c", 1)) == {("a", 3), ("b", 1), (None, 5), ("c", 1)}
+    assert send(4, ("c", 2)) == {("a", 3), ("b", 1), (None, 5), ("c", 2)}
+    # After batch 4, totals of batch 3 stand for everything before it: older folders aren't read.
+    spark.createDataFrame([("old", 1)], "k string, n long").write.mode("append").parquet(f"{path}/updates/batch_id=0")
+    assert current_rows(spark, path, ["k"]).where("k = 'old'").isEmpty()
+
+
 LOG = "line_id long, host string, shipped_at timestamp, line string"
 
 
@@ -84,13 +106,13 @@ def test_license_store_merges_and_is_idempotent(spark):
     b2 = spark.createDataFrame([(3, "h", t, _poll("05/11", "p", 3, 6)), (4, "h", t, _poll("05/12", "q", 0, 2))], LOG)
     root = tempfile.mkdtemp(prefix="tallyloom-upsert-")
     store = LicenseUsageStore(spark, root)
-    assert store.merge(b1, "b1")
-    assert store.merge(b2, "b2")
-    assert not store.merge(b2, "b2")
+    assert store.merge(b1, 1)
+    assert store.merge(b2, 2)
+    assert not store.merge(b2, 2)
     resumed = LicenseUsageStore(spark, root)
     got = {(r.day, r.package): (r.n_samples, r.avg_available, r.avg_total) for r in resumed.usage().collect()}
     assert got == {("05-11", "p"): (2, 2.0, 5.0), ("05-12", "q"): (1, 0.0, 2.0)}
-    assert [(r.batch_id, r.reason) for r in resumed.quarantine().collect()] == [("b1", "available")]
+    assert [(r.batch_id, r.reason) for r in resumed.quarantine().collect()] == [(1, "available")]
 
 
 def test_snapshot_store_keeps_tombstones(spark):
@@ -100,10 +122,10 @@ def test_snapshot_store_keeps_tombstones(spark):
         return dt.datetime(2025, 1, day)
     root = tempfile.mkdtemp(prefix="tallyloom-snap-")
     store = CodeSnapshotStore(spark, root)
-    store.merge(spark.createDataFrame([(1, "r", "a", "c", d(1), 1, "x"), (2, "r", "a", None, d(3), None, None)], CODE), "1")
+    store.merge(spark.createDataFrame([(1, "r", "a", "c", d(1), 1, "x"), (2, "r", "a", None, d(3), None, None)], CODE), 1)
     # An older version of the deleted path arrives late; the deletion still wins.
-    store.merge(spark.createDataFrame([(3, "r", "a", "c", d(2), 1, "y"), (4, "r", "b", "c", d(2), 0, "")], CODE), "2")
-    store.merge(spark.createDataFrame([(3, "r", "a", "c", d(2), 1, "y")], CODE), "2")
+    store.merge(spark.createDataFrame([(3, "r", "a", "c", d(2), 1, "y"), (4, "r", "b", "c", d(2), 0, "")], CODE), 2)
+    store.merge(spark.createDataFrame([(3, "r", "a", "c", d(2), 1, "y")], CODE), 2)
     assert [(r.path, r.file_id) for r in store.snapshot().collect()] == [("b", 4)]
 
 
@@ -117,13 +139,25 @@ def test_files_that_arrive_again_replace_their_counters(spark):
 
     store = FileFlagStore(spark, tempfile.mkdtemp(prefix="tallyloom-flags-"))
     first = spark.createDataFrame([read(1, "r.1", "a.bam"), read(2, "r.2", "a.bam"), read(3, "q.1", "b.bam")], reads)
-    store.merge(first, refs, groups, "1")
+    assert store.counters().isEmpty()
+    store.merge(first, refs, groups, 1)
     assert {tuple(r) for r in store.counters().collect()} == {("a.bam", "r", "total", 2), ("b.bam", "q", "total", 1)}
     # The first file arrives again without records, only with its header.
-    store.merge(first.limit(0), refs.where("bam_file = 'a.bam'"), groups, "2")
+    store.merge(first.limit(0), refs.where("bam_file = 'a.bam'"), groups, 2)
     assert {tuple(r) for r in store.counters().collect()} == {("b.bam", "q", "total", 1)}
 
 
+def test_a_batch_that_fails_halfway_leaves_nothing(spark):
+    root = tempfile.mkdtemp(prefix="tallyloom-batches-")
+    good = spark.createDataFrame([(1,)], "n int")
+    bad = good.select(F.raise_error(F.lit("stop")).cast("int").alias("n"))
+    with pytest.raises(Exception, match="stop"):
+        add_batch(spark, root, 7, {"good": good, "bad": bad})
+    assert read_batches(spark, root, "good", "n int").isEmpty()
+    assert add_batch(spark, root, 7, {"good": good})
+    assert [tuple(r) for r in read_batches(spark, root, "good", "n int").collect()] == [(1, 7)]
+
+
 def _exchanges(df) -> int:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.count("Exchange")
