@@ -74,15 +74,48 @@ def node_outages(log: DataFrame) -> DataFrame:
     reports another state; the end is null while there is none.  Lines without
     a possible log time are skipped.  ``log`` has each line once.
     """
-    states = log.where(F.col("line").rlike(NODE_STATE_PATTERN)).select(
-        "line_id",
-        F.regexp_extract("line", NODE_STATE_PATTERN, 1).alias("node"),
-        (F.regexp_extract("line", NODE_STATE_PATTERN, 3) == "DOWN").alias("down"),
-        log_time().alias("started_at"),
-    )
-    in_order = Window.partitionBy("node").orderBy("started_at", "line_id")
-    before = F.lag("down", 1, False).over(in_order)
-    changes = states.where("started_at IS NOT NULL").withColumn("before", before).where("down != before")
-    outages = changes.withColumn("ended_at", F.lead("started_at").over(in_order)).where("down")
     seconds = F.expr("(unix_micros(ended_at) - unix_micros(started_at)) div 1000000")
-    return outages.select("line_id", "node", "started_at", "ended_at", seconds.alias("down_seconds"))
+    states = log.where(F.col("line").rlike(NODE_STATE_PATTERN)).select("line_id", *_node_state(), log_time().alias("time"))
+    return _outages(states).withColumn("down_seconds", seconds)
+
+
+def _node_state():
+    """The node that a state line names, and whether it is down from then on."""
+    node, state = (F.regexp_extract("line", NODE_STATE_PATTERN, group) for group in (1, 3))
+    return node.alias("node"), (state == "DOWN").alias("down")
+
+
+def _outages(states: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("node").orderBy("time", "line_id")
+    before = F.lag("down", 1, False).over(in_order)
+    changes = states.where("time IS NOT NULL").withColumn("before", before).where("down != before")
+    ended_at = F.lead("time").over(in_order).alias("ended_at")
+    return changes.select("line_id", "node", F.col("time").alias("started_at"), ended_at, "down").where("down").drop("down")
+
+
+def node_state_lines(log: DataFrame) -> DataFrame:
+    """What outages depend on: ``line_id, shipped_at, node, down, time`` of every state line.
+
+    All other lines only tell how late it is: one row without a node holds
+    their latest time.
+    """
+    is_state = F.col("line").rlike(NODE_STATE_PATTERN)
+    fields = [F.when(is_state, c).alias(name) for c, name in zip(
+        (F.col("line_id"), F.col("shipped_at"), *_node_state()), ("line_id", "shipped_at", "node", "down"), strict=True
+    )]
+    times = log.select(*fields, log_time().alias("time"))
+    return times.groupBy("line_id", "shipped_at", "node", "down").agg(F.max("time").alias("time"))
+
+
+def long_outages(state_lines: DataFrame, seconds: int = 86400) -> DataFrame:
+    """Outages of more than ``seconds``: ``line_id, node, started_at, alert_at``.
+
+    ``state_lines`` are rows of ``node_state_lines``, of which the first delivery of
+    each line counts.  An outage without an end lasts until the latest time of all lines.
+    """
+    now = state_lines.agg(F.max("time")).first()[0]
+    first = F.min(F.struct("shipped_at", "node", "down", "time"))
+    states = state_lines.where("node IS NOT NULL").groupBy("line_id").agg(first.alias("first")).select("line_id", "first.*")
+    alert_at = F.timestamp_micros(F.unix_micros("started_at") + F.lit(seconds * 1_000_000))
+    outages = _outages(states).withColumn("alert_at", alert_at)
+    return outages.where(F.coalesce("ended_at", F.lit(now)) > F.col("alert_at")).drop("ended_at")
