@@ -2,22 +2,21 @@
 
 Features are the file's tokens (letter runs) and its short runs of symbols
 (``->``, ``::``, ``:=``, ``#``), which carry much of a language's look,
-hashed into a fixed-width vector of term presence.  A chi-square test keeps
-the terms that depend most on the language (identifiers shared by all
-languages are dropped), and a multinomial naive Bayes model is fitted on
-them with Spark ML.  Selection and training are distributed aggregations of
-the feature vectors per label, and scoring is a per-row projection, so both
-scale with the table and neither collects rows.  Only the text is a
-feature; paths and repositories are not used.
+hashed into a fixed-width vector of term presence.  A complement naive Bayes
+model is fitted on all of them with Spark ML: it learns each language from the
+files of all others, so that rare languages don't suffer.  Training is a distributed aggregation of the
+feature vectors per label, and scoring is a per-row projection, so both scale
+with the table and neither collects rows.  Only the text is a feature; paths
+and repositories are not used.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +25,6 @@ from tallyloom.functions.tokens import tokens
 # Runs of one to three symbol characters (not letters, digits or space).
 SYMBOL_PATTERN = r"[^\p{L}\p{N}\s]{1,3}"
 FEATURE_BITS = 18
-# Terms kept by the chi-square selection.
-SELECTED_TERMS = 300
 
 
 def text_features(content: Column | str) -> Column:
@@ -54,32 +51,28 @@ class LanguageModel:
 
 
 def fit_language_model(train: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Fit on rows with ``content`` and ``lang`` (both non-NULL)."""
-    featured = train.withColumn("_terms", text_features("content"))
-    indexer = StringIndexer(inputCol="lang", outputCol="_label").fit(featured)
-    stages = [
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << FEATURE_BITS, binary=True),
-        UnivariateFeatureSelector(
-            featuresCol="_tf",
-            outputCol="_selected",
-            labelCol="_label",
-            selectionMode="numTopFeatures",
-        )
-        .setFeatureType("categorical")
-        .setLabelType("categorical")
-        .setSelectionThreshold(SELECTED_TERMS),
-        NaiveBayes(
-            featuresCol="_selected",
-            labelCol="_label",
-            predictionCol="_prediction",
-            probabilityCol="_probability",
-            rawPredictionCol="_raw",
-            modelType="multinomial",
-            smoothing=smoothing,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(featured))
-    return LanguageModel(model, list(indexer.labels))
+    """Fit on rows with ``content`` and ``lang`` (both non-NULL).
+
+    Contents are cut into terms once; their vectors are kept until the model is fitted.
+    """
+    hashing = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << FEATURE_BITS, binary=True)
+    terms = hashing.transform(train.select("lang", text_features("content").alias("_terms"))).select("lang", "_tf")
+    terms.persist()
+    indexer = StringIndexer(inputCol="lang", outputCol="_label").fit(terms)
+    bayes = NaiveBayes(
+        featuresCol="_tf",
+        labelCol="_label",
+        predictionCol="_prediction",
+        probabilityCol="_probability",
+        rawPredictionCol="_raw",
+        modelType="complement",
+        smoothing=smoothing,
+    )
+    try:
+        fitted = bayes.fit(indexer.transform(terms))
+    finally:
+        terms.unpersist()
+    return LanguageModel(PipelineModel([hashing, fitted]), list(indexer.labels))
 
 
 def holdout_accuracy(predicted: DataFrame) -> DataFrame:
