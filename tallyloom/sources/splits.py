@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_BYTES = 128 << 20
+#: Tasks for each core before small ranges share one.
+TASKS_PER_CORE = 4
 
 
 def byte_ranges(spark: SparkSession, path: str, split_bytes: int | None = SPLIT_BYTES, names: str = "*") -> DataFrame:
-    """Ranges ``file, start, stop`` of all files below ``path``, one in each partition.
+    """Ranges ``file, start, stop`` of all files below ``path``, dealt out to tasks.
 
-    A file is cut every ``split_bytes``; None keeps it whole.  Only the files'
-    names and lengths are read here.
+    A file is cut every ``split_bytes``; None keeps it whole.  Small ranges share
+    a task once there are several for each core, so that starting tasks doesn't
+    outweigh reading.  Only the files' names and lengths are read here.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", names)
     files = listing.load(path).select(F.col("path").alias("file"), "length")
@@ -28,8 +31,10 @@ def byte_ranges(spark: SparkSession, path: str, split_bytes: int | None = SPLIT_
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), step.cast("long"))
     ranges = files.select("file", F.explode(starts).alias("start"), step.cast("long").alias("step"))
     ranges = ranges.select("file", "start", (F.col("start") + F.col("step")).alias("stop"))
-    # Dealt out from one partition, in turn, every range gets a task of its own.
-    return ranges.coalesce(1).repartition(max(1, ranges.count()))
+    count, size = files.agg(F.sum(F.ceil(F.greatest("length", F.lit(1)) / step)), F.sum("length")).first()
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, (size or 0) // SPLIT_BYTES)
+    # Dealt out from one partition, in turn, the ranges of a file go to different tasks.
+    return ranges.coalesce(1).repartition(max(1, min(count or 0, tasks)))
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -39,6 +44,6 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def open_file(path: str) -> io.BufferedReader:
+def open_file(path: str, buffer: int = 1 << 20) -> io.BufferedReader:
     system, inner = file_system(path)
-    return io.BufferedReader(system.open_input_file(inner), 1 << 20)
+    return io.BufferedReader(system.open_input_file(inner), buffer)

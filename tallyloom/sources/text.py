@@ -14,7 +14,6 @@ file can't be entered in the middle, so one task reads it.
 from __future__ import annotations
 
 import gzip
-import re
 import sys
 from collections.abc import Iterator
 
@@ -25,11 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.splits import SPLIT_BYTES, byte_ranges, open_file
 
-#: A line with its terminator; a lone CR at the end of the bytes may still become a CRLF.
-WHOLE_LINE = rb"[^\r\n]*+(?:\r\n|\n|\r(?!\Z))"
 BOM = b"\xef\xbb\xbf"
-#: Bytes that a task looks at together.
-BLOCK = 4 << 20
+#: Bytes that a task looks at together, and those it reads at a time to end the last line of its range.
+BLOCK, TAIL = 4 << 20, 1 << 14
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -46,10 +43,12 @@ def lines_in_range(raw, start: int, stop: int, block: int = BLOCK) -> Iterator[t
     at, rest, skipping = max(0, start - 1), b"", start > 0
     raw.seek(at)
     while at < stop:
-        more = raw.read(max(block, len(rest)))  # grows with a long line, which is then scanned few times
+        ahead = min(block, max(stop - at - len(rest), TAIL))
+        more = raw.read(max(ahead, len(rest)))  # grows with a long line, which is then scanned few times
         data = rest + more
-        lines = re.findall(WHOLE_LINE, data)
-        rest = data[sum(map(len, lines)) :]
+        # A CR at the end of the bytes may still become a CRLF.
+        end = max(data.rfind(b"\n"), data.rfind(b"\r", 0, max(0, len(data) - 1))) + 1
+        lines, rest = data[:end].splitlines(keepends=True), data[end:]
         if not more and rest:
             lines, rest = [*lines, rest], b""
         if skipping and lines:
@@ -65,7 +64,7 @@ def lines_in_range(raw, start: int, stop: int, block: int = BLOCK) -> Iterator[t
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (row for batch in batches for row in batch.to_pylist()):
         start, stop = part["start"], part["stop"]
-        with open_file(part["file"]) as raw:
+        with open_file(part["file"], TAIL) as raw:
             if part["file"].endswith(".gz"):
                 if start:
                     continue

@@ -7,6 +7,7 @@ import io
 import os
 import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyloom.operators import tokens as tok
 from tallyloom.plans import jobs
 from tallyloom.plans import lines as plan_lines
 from tallyloom.plans import tokens as plan_tokens
+from tallyloom.sources.splits import byte_ranges
 from tallyloom.sources.text import lines_in_range, read_lines_with_offsets
 
 
@@ -128,6 +130,29 @@ def test_every_range_size_gives_the_same_lines(block):
         assert got == pieces, size
 
 
+def test_small_ranges_read_and_scan_little_more_than_themselves():
+    data = b"some line\n" * 60_000 + b"x" * 400_000
+    taken, began = 0, time.process_time()
+
+    class Counted(io.BytesIO):
+        def read(self, size=-1):
+            nonlocal taken
+            taken += len(found := super().read(size))
+            return found
+
+    lines = sum(len(found) for start in range(0, len(data), 50_000) for _, found in lines_in_range(Counted(data), start, start + 50_000))
+    assert lines >= 60_001 and taken < 3 * len(data)
+    assert time.process_time() - began < 5  # a line without an end is not scanned from each of its bytes
+
+
+def test_small_ranges_share_tasks(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"line\n" * 2_000)
+    ranges = byte_ranges(spark, str(tmp_path), 10)
+    assert ranges.count() == 1_000
+    assert ranges.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert byte_ranges(spark, str(tmp_path), 5_000).rdd.getNumPartitions() == 2
+
+
 def test_language_mix_and_churn(spark):
     rows = [
         (1, "r", "a.py", "py", "2025-01-05 00:00:00", "x\ny\ny\n"),
