@@ -7,7 +7,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,11 +17,8 @@ from tallyloom.functions.rolling import as_lists, run_hashes, run_minima
 
 #: Bases of a word, and of the part that decides which words are counted together.
 WORD, PART = 21, 11
-
-
-def other_strand(bases: Column) -> Column:
-    """The same bases as the other strand has them."""
-    return F.reverse(F.translate(bases, "ACGT", "TGCA"))
+#: Words of a packed stretch, whose bases fill 64 bits at most, and groups of parts in each file.
+MOST_WORDS, PARTS = 32 - WORD + 1, 256
 
 
 #: Spreads the parts, so that the smallest one is rarely a run of A.
@@ -69,6 +67,80 @@ def word_numbers(bases: pa.Array) -> pa.Array:
     return as_lists(found)
 
 
+PACKED = "bam_file string, part int, bases array<bigint>, words array<tinyint>, times array<bigint>"
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of reads, 32 bases at most to a number, in one row for each file and group of parts."""
+    for batch in batches:
+        files, at = batch["bam_file"].dictionary_encode("encode"), batch["at"]
+        part, start, size = (at.flatten().field(i).to_numpy() for i in range(3))
+        lengths = pc.binary_length(batch["bases"]).to_numpy().astype(np.int64)
+        read = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy())
+        group = files.indices.to_numpy().astype(np.int64)[read] * PARTS + (part >> 24) % PARTS
+
+        # Long stretches are cut into several.
+        pieces = -(-(size - WORD + 1) // MOST_WORDS)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        words = np.minimum(np.repeat(size - WORD + 1, pieces) - MOST_WORDS * nth, MOST_WORDS)
+        first = np.repeat((np.cumsum(lengths) - lengths)[read] + start - 1, pieces) + MOST_WORDS * nth
+        text = "".join(batch["bases"].to_pylist()) + "A" * 32
+        digits = np.searchsorted(np.frombuffer(b"ACGT", np.uint8), np.frombuffer(text.encode(), np.uint8)).astype(np.uint8)
+        bases = np.zeros(len(first), np.uint64)
+        for i in range(32):
+            bases = bases << np.uint64(2) | digits[first + i]
+        bases >>= (2 * (MOST_WORDS - words)).astype(np.uint64)
+
+        columns = np.repeat(group, pieces), words, bases.view(np.int64)
+        columns = [column[np.lexsort(columns[::-1])] for column in columns]
+        new = np.flatnonzero(np.any([np.diff(column, prepend=column[:1] - 1) != 0 for column in columns], axis=0))
+        times = np.diff(new, append=len(first))
+        group, words, bases = (column[new] for column in columns)
+        rows = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+        ends = pa.array(np.append(rows, len(group)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in ((bases, pa.int64()), (words, pa.int8()), (times, pa.int64()))]
+        names = files.dictionary.take(pa.array(group[rows] // PARTS))
+        yield pa.RecordBatch.from_arrays([names, pa.array(group[rows] % PARTS, pa.int32()), *lists], ["bam_file", "part", "bases", "words", "times"])
+
+
+def _cut(bases: np.ndarray, words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of packed stretches, from the strand where they are smaller, and how often each occurs."""
+    other = ~bases
+    for bits, mask in ((np.uint64(2), np.uint64(0x3333333333333333)), (np.uint64(4), np.uint64(0x0F0F0F0F0F0F0F0F))):
+        other = other >> bits & mask | (other & mask) << bits
+    other, whole, found = other.byteswap(), np.uint64(4**WORD - 1), []
+    for i in range(MOST_WORDS):
+        held = words > i
+        here, there = bases[held] >> np.uint64(2 * i), other[held] >> np.uint64(2 * (MOST_WORDS - 1 - i))
+        found.append((np.minimum(here & whole, there & whole), times[held]))
+    numbers, counts = zip(*found, strict=True)
+    return np.concatenate(numbers), np.concatenate(counts)
+
+
+def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One count for each word."""
+    numbers, counts = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.argsort(numbers)
+    numbers = numbers[order]
+    new = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+    return numbers[new], np.add.reduceat(counts[order], new)
+
+
+def _recurring(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one file and group of parts that occur twice or more; holds each different word once."""
+    found, waiting = [], 0
+    for batch in batches:
+        columns = [batch[name].flatten().to_numpy() for name in ("bases", "words", "times")]
+        for i in range(0, len(columns[0]), AT_ONCE):
+            found.append(_cut(*(column[i : i + AT_ONCE] for column in (columns[0].view(np.uint64), *columns[1:]))))
+            waiting += len(found[-1][0])
+            if waiting > max(AT_ONCE, len(found[0][0])):
+                found, waiting = [_summed(found)], 0
+    numbers, counts = _summed(found)
+    numbers, counts = numbers[counts > 1].view(np.int64), counts[counts > 1]
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(numbers), pa.string()), pa.array(numbers), pa.array(counts)], ["bam_file", "number", "n"])
+
+
 def recurring_words(reads: DataFrame) -> DataFrame:
     """Words found twice or more in a BAM file: ``bam_file, kmer, n``.
 
@@ -76,19 +148,13 @@ def recurring_words(reads: DataFrame) -> DataFrame:
     one word; words with other letters than A, C, G and T are left out.
 
     Neighbouring words overlap in all bases but one, so they travel together, as
-    the stretch of a read over which the smallest part stays the same.  Equal
-    stretches, such as those of adapters, are counted before the words are cut.
+    the stretch of a read over which the smallest part stays the same, with two
+    bits for a base.  A word always has the same smallest part, so all its
+    occurrences in a file meet in one group, whichever strand was read.
     """
     counted = reads.where(~fl.any_bit(F.col("flag"), fl.SECONDARY | fl.SUPPLEMENTARY))
     clean = counted.select("bam_file", F.explode(F.regexp_extract_all(F.upper("seq"), F.lit(f"[ACGT]{{{WORD},}}"), 0)).alias("bases"))
-    found = clean.select("bam_file", "bases", F.explode(stretches("bases")).alias("at"))
-    bases = F.substr("bases", F.col("at.start").cast("int"), F.col("at.size").cast("int"))
-    found = found.select("bam_file", "at.part", bases.alias("bases"))
-    found = found.withColumn("bases", F.least("bases", other_strand(F.col("bases")))).groupBy("bam_file", "part", "bases").agg(F.count("*").alias("n"))
-
-    # A word always has the same smallest part, so its counts meet without another shuffle.
-    together = found.repartition("bam_file", "part")
-    words = together.select("bam_file", "part", "n", F.explode(word_numbers("bases")).alias("number"))
-    words = words.groupBy("bam_file", "part", "number").agg(F.sum("n").alias("n")).where("n > 1")
+    packed = clean.select("bam_file", "bases", stretches("bases").alias("at")).mapInArrow(_packed, PACKED)
+    words = packed.groupBy("bam_file", "part").applyInArrow(_recurring, "bam_file string, number bigint, n bigint")
     digits = F.lpad(F.conv(F.col("number").cast("string"), 10, 4), WORD, "0")
     return words.select("bam_file", F.translate(digits, "0123", "ACGT").alias("kmer"), "n")

@@ -98,6 +98,21 @@ def test_reads_are_worked_on_in_groups_of_bounded_size(monkeypatch):
     assert len(kmers.stretches.func(texts[:0])) == 0
 
 
+def test_packed_reads_are_small_and_keep_every_word():
+    r = random.Random(9)
+    texts = pa.array(["".join(r.choices("ACGT", k=r.randint(21, 150))) for _ in range(3_000)] + ["A" * 100] * 500)
+    files = pa.array(["a long name of a file"] * 1_500 + [None] * 2_000, pa.string())
+    reads = pa.RecordBatch.from_arrays([files, texts, kmers.stretches.func(texts)], ["bam_file", "bases", "at"])
+    (packed,) = kmers._packed(iter([reads]))
+    numbers, counts = kmers._cut(*(packed[name].flatten().to_numpy().view(kind) for name, kind in (("bases", "u8"), ("words", "i1"), ("times", "i8"))))
+    found: Counter = Counter()
+    for number, n in zip(numbers.tolist(), counts.tolist(), strict=True):
+        found[number] += n
+    assert found == Counter(number for words in kmers.word_numbers.func(texts).to_pylist() for number in words)
+    assert packed.nbytes < 5 * len(numbers)  # as text, a word took over 10 bytes
+    assert [len(x) for x in kmers._packed(iter([reads[:0]]))] == [0]
+
+
 def test_recurring_words_match_every_word_cut(spark):
     r = random.Random(7)
     swap = str.maketrans("ACGT", "TGCA")
