@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.tokens import tokens
@@ -11,6 +16,8 @@ from tallyloom.functions.tokens import tokens
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: Decimals of a score.  Scores closer than this may be tied after rounding.
 DECIMALS = 6
+#: Blocks of files at least, and the most files and searches, on average, that a task scores together.
+FILE_BLOCKS, BLOCK_FILES, BLOCK_SEARCHES = 32, 100_000, 200_000
 
 
 def rank_files(files: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
@@ -20,36 +27,70 @@ def rank_files(files: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     Null texts and contents count as empty; equal scores go by smaller id.
     Searches for the same tokens are ranked once.
 
-    A frequent token would pair nearly every file with nearly every search.  But
-    the k-th best weight of any one token is a floor for the k-th best score, and
-    a file is scored only if one of its tokens can still lift it to that floor.
-    This leaves out no file of the result.
+    A frequent token pairs nearly every file with nearly every search.  So files
+    and searches are dealt into blocks, and each pair of blocks is scored inside
+    a task, which returns only its ``k`` best files of each search.
     """
     asked = searches.select("search_id", F.array_sort(F.array_distinct(tokens("text"))).alias("terms")).where(F.size("terms") > 0)
     groups = asked.groupBy("terms").agg(F.min("search_id").alias("group"))
-    terms = groups.select("group", F.explode("terms").alias("token"))
-    weights = token_weights(files, terms.select("token").distinct())
-
-    best_first = Window.partitionBy("token").orderBy(F.desc("weight"))
-    tops = weights.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k).groupBy("token")
-    tops = tops.agg(F.max("weight").alias("top"), F.max(F.when(F.col("place") == k, F.col("weight"))).alias("floor"))
-    of_group = Window.partitionBy("group")
-    bounds = terms.join(tops, "token").withColumns({
-        "floor": F.coalesce(F.max("floor").over(of_group), F.lit(0.0)) - 2 * 10**-DECIMALS,
-        "others": F.sum("top").over(of_group) - F.col("top"),
-        "reach": F.sum("top").over(of_group.orderBy("top", "token").rowsBetween(Window.unboundedPreceding, 0)),
-    })
-    # Files with none but the tokens that can't reach the floor together are out.
-    leads = bounds.where("reach >= floor").select("group", "token", (F.col("floor") - F.col("others")).alias("needed"))
-    candidates = leads.join(weights, "token").where("weight >= needed").select("group", "file_id").distinct()
-
-    scores = candidates.join(terms, "group").join(weights, ["file_id", "token"]).groupBy("group", "file_id")
-    scores = scores.agg(F.round(F.sum("weight"), DECIMALS).alias("score"))
+    weights = token_weights(files, groups.select(F.explode("terms").alias("token")).distinct())
+
+    file_blocks = F.greatest(F.lit(FILE_BLOCKS), F.ceil(files.agg(F.count("*")).scalar() / BLOCK_FILES)).cast("int")
+    search_blocks = F.greatest(F.lit(1), F.ceil(groups.agg(F.count("*")).scalar() / BLOCK_SEARCHES)).cast("int")
+    postings = _in_blocks(weights, "file_id", "file_block", file_blocks, "search_block", search_blocks)
+    wanted = _in_blocks(groups, "group", "search_block", search_blocks, "file_block", file_blocks)
+    pairs = postings.groupBy("file_block", "search_block").cogroup(wanted.groupBy("file_block", "search_block"))
+    scores = pairs.applyInArrow(_best_of_block(k), "group long, file_id long, score double")
+
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("score"), "file_id"))
     ranked = scores.withColumn("rank", rank).where(F.col("rank") <= k)
     return asked.join(groups, "terms").join(ranked, "group").select("search_id", "rank", "file_id", "score")
 
 
+def _in_blocks(rows: DataFrame, key: str, own: str, count: Column, other: str, others: Column) -> DataFrame:
+    """Each row in its own block, once for every block of the other side."""
+    dealt = rows.withColumns({own: F.pmod(F.xxhash64(key), count).cast("int"), "others": others})
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("others") - 1))).drop("others")
+
+
+def _best_of_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def best(postings: pa.Table, searches: pa.Table) -> pa.Table:
+        files, place = np.unique(postings["file_id"].to_numpy(), return_inverse=True)
+        encoded = postings["token"].combine_chunks().dictionary_encode()
+        token = encoded.indices.to_numpy()
+        order = np.argsort(token, kind="stable")
+        place, weight = place[order], postings["weight"].to_numpy()[order]
+        bounds = np.searchsorted(token[order], np.arange(len(encoded.dictionary) + 1))
+
+        terms = searches["terms"].combine_chunks()
+        known = pc.index_in(terms.flatten(), value_set=encoded.dictionary).fill_null(-1).to_numpy()
+        ends = np.cumsum(terms.value_lengths().to_numpy())
+        scores, found = np.zeros(len(files)), [(np.zeros(0, np.int64), np.zeros(0))]
+        for wanted in np.split(known, ends[:-1]):
+            scores[:] = 0
+            for t in wanted[wanted >= 0]:
+                held = slice(bounds[t], bounds[t + 1])
+                scores[place[held]] += weight[held]
+            found.append(_best(scores, k))
+        group = np.repeat(searches["group"].to_numpy(), [len(at) for at, _ in found[1:]])
+        at, score = (np.concatenate(column) for column in zip(*found, strict=True))
+        return pa.table({"group": group, "file_id": files[at], "score": score})
+
+    return best
+
+
+def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and rounded values of the ``k`` best scores above zero; the first of equal ones."""
+    at = np.flatnonzero(scores > 0)
+    rounded = np.round(scores[at], DECIMALS)
+    if len(at) > k:
+        least = np.partition(rounded, len(at) - k)[len(at) - k]
+        above, equal = np.flatnonzero(rounded > least), np.flatnonzero(rounded == least)
+        chosen = np.concatenate((above, equal[: k - len(above)]))
+        at, rounded = at[chosen], rounded[chosen]
+    return at, rounded
+
+
 def token_weights(files: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """What each token of ``vocabulary`` adds to the score of each file that has it: ``token, file_id, weight``."""
     found = files.select("file_id", F.coalesce(tokens("content"), F.array().cast("array<string>")).alias("tokens"))

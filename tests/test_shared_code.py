@@ -46,6 +46,25 @@ def test_search_matches_scores_of_all_files(spark, k):
     assert {tuple(x)[:3]: x.score for x in found.collect()} == pytest.approx({x[:3]: x[3] for x in expected}, abs=1.1e-6)
 
 
+def test_search_pairs_every_block_of_files_and_searches(spark, monkeypatch):
+    monkeypatch.setattr(search, "FILE_BLOCKS", 1)
+    monkeypatch.setattr(search, "BLOCK_FILES", 9)
+    monkeypatch.setattr(search, "BLOCK_SEARCHES", 3)
+    r = random.Random(4)
+    files = {i: " ".join(r.choices("aabcdef", k=r.randint(0, 9))) for i in range(40)}
+    searches = [(i, " ".join(r.choices("abcdefg", k=r.randint(1, 4)))) for i in range(20)]
+    found = search.rank_files(spark.createDataFrame(list(files.items()), "file_id long, content string"), spark.createDataFrame(searches, "search_id long, text string"), 4)
+    assert {tuple(x)[:3]: x.score for x in found.collect()} == pytest.approx({x[:3]: x[3] for x in plain_ranks(files, searches, 4)}, abs=1.1e-6)
+
+
+def test_a_frequent_token_leaves_a_task_with_the_best_files_only():
+    n = 5_000
+    postings = pa.table({"file_id": range(n, 0, -1), "token": ["the"] * n, "weight": [1.0, 2.0] * (n // 2)})
+    searches = pa.table({"group": [7, 8, 9], "terms": [["the"], ["rare"], ["rare", "the"]]})
+    best = search._best_of_block(3)(postings, searches).to_pylist()
+    assert sorted(tuple(x.values()) for x in best) == [(g, i, 2.0) for g in (7, 9) for i in (1, 3, 5)]
+
+
 def test_search_without_files_or_searches(spark):
     files = spark.createDataFrame([(1, "a")], "file_id long, content string")
     searches = spark.createDataFrame([(1, "a")], "search_id long, text string")
