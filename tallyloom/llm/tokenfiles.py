@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
-from itertools import chain, compress, repeat
+from itertools import chain, count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -22,14 +25,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm.columns import stored, text_of
-from tallyloom.llm.ngrams import Numbering, rows_at, text_lists
+from tallyloom.llm.ngrams import Numbering, rows_at
 from tallyloom.llm.wavelets import TokenFile, write_matrix
 from tallyloom.sources.splits import file_system, open_file
 
 #: Ids in a file, about; a document isn't cut.
 FILE_IDS = 4_000_000
-#: Distinct words that a task remembers before it starts afresh.
+#: Bytes of text that are encoded at once, about: many repeat a word, and their words fit into memory.
+SHARE = 16 << 20
+#: Distinct pieces of words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
+#: A Unicode property in a pattern.
+PROPERTY = r"\\p\{\w+\}"
+#: Words in visible Latin characters only: they have one form, and no white space.
+PLAIN = "^[!-~\u00a1-\u00ac\u00ae-\u024f]*$"
 #: Bytes of ids in one batch of documents read back, about.
 BATCH = 8 << 20
 FILES = "task int, number int, file string, documents long, ids long"
@@ -39,22 +48,36 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_characters() -> dict[int, str]:
+def _byte_characters() -> str:
     """The character that stands for each byte in the vocabulary: itself if visible in Latin-1, else the next one from U+0100."""
-    visible = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    hidden = count(256)
+    return "".join(chr(b if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD) else next(hidden)) for b in range(256))
 
 
-def _piece_pattern(definition: dict) -> regex.Pattern | None:
-    """The pattern that cuts a word in lower case into pieces for the model, where the tokenizer does just that."""
+def _spelled_out(pattern: str) -> str:
+    """The pattern with characters in place of each Unicode property, for plain words in lower case; ``re`` has no properties, but is fast."""
+    characters = sorted(set("".join(map(chr, range(0x250))).lower()))
+    bracketed = regex.sub(rf"(?<!\[[^\]]*){PROPERTY}", r"[\g<0>]", pattern)
+    return regex.sub(PROPERTY, lambda found: re.escape("".join(c for c in characters if regex.match(found[0], c)) or "\0"), bracketed)
+
+
+def _piece_pattern(definition: dict) -> re.Pattern | None:
+    """The pattern that cuts plain words in lower case, each before a line feed, into pieces for the model, where the tokenizer does just that."""
     steps = [step["type"] for step in (definition.get("normalizer") or {}).get("normalizers", [])]
     cuts = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
     if steps != ["NFC", "Replace", "Lowercase"] or [cut["type"] for cut in cuts] != ["Split", "ByteLevel"]:
         return None
     split, to_bytes = cuts
     kept = split["behavior"] == "Removed" and split["invert"] and not to_bytes["use_regex"] and not to_bytes["add_prefix_space"]
-    return regex.compile(split["pattern"]["Regex"]) if kept and "Regex" in split["pattern"] else None
+    if not kept or "Regex" not in split["pattern"]:
+        return None
+    pattern = _spelled_out(split["pattern"]["Regex"])
+    if regex.search(r"\\[^\W\d_nrst]", pattern):  # other classes of characters differ between ``re`` and the library
+        return None
+    try:
+        return re.compile(f"{pattern}|\n")
+    except re.error:  # the library knows more kinds of patterns
+        return None
 
 
 class RememberedIds:
@@ -88,45 +111,51 @@ def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins what a space or a line feed parts.
 
-    So each distinct word between these is encoded by the library once.  Most of
-    the library's time goes into preparing the text.  Plain words, all in visible
-    Latin characters below U+0250, are composed already and need little of that;
-    they are cut here, where the tokenizer's definition allows it.
+    So each distinct word between these is encoded by the library once for a list
+    of texts.  Most of the library's time goes into preparing the text.  Plain
+    words, all in visible Latin characters below U+0250, are composed already and
+    need little of that; they are cut here, where the tokenizer's definition allows it.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        pattern = _piece_pattern(known := json.loads(definition))
-        self._pattern = pattern and regex.compile(f"{pattern.pattern}|\n")
-        special = [regex.escape(token["content"]) for token in known.get("added_tokens", [])]
-        self._special = regex.compile("|".join(special) or "(?!)")
+        self._pattern = _piece_pattern(known := json.loads(definition))
+        self._special = [token["content"] for token in known.get("added_tokens", [])]
         self._characters = _byte_characters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._pieces = RememberedIds(self._encode_words), RememberedIds(self._encode_pieces)
+        self._pieces = RememberedIds(self._encode_pieces)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        shown = (p if p.isascii() else "".join(map(self._characters.__getitem__, p.encode())) for p in pieces)
-        return _joined([[] if p == "\n" else [token.id for token in self._model.tokenize(p)] for p in shown])
-
-    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], []
+        for piece in pieces:
+            if piece != "\n":
+                shown = piece if piece.isascii() else charmap_decode(piece.encode(), "strict", self._characters)[0]
+                ids += [token.id for token in self._model.tokenize(shown)]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.diff(np.array(ends, np.int64), prepend=0)
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut all words at once; a line feed stands behind each one."""
-        pieces = self._pattern.findall("\n".join([*words, ""]).lower())
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py() + "\n"
+        pieces = self._pattern.findall(lines.lower())
         numbers, end = self._pieces.numbers(pieces), self._pieces.numbers(["\n"])
         ids, counts = self._pieces.of(numbers)
         ends = np.cumsum(counts)[numbers == end]
         return ids, np.diff(ends, prepend=0)
 
-    def _is_plain(self, word: str) -> bool:
-        return (word.isascii() or max(word) < "\u0250") and word.isprintable() and not self._special.search(word)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = np.fromiter(map(self._is_plain, words) if self._pattern else repeat(False), bool, len(words))
-        ids, counts = self._encode_plain(list(compress(words, plain))) if plain.any() else _joined([])
-        others = self._tokenizer.encode_batch(list(compress(words, ~plain)), add_special_tokens=False)
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        if not self._pattern:
+            return np.zeros(len(words), bool)
+        plain = pc.match_substring_regex(words, PLAIN)
+        for token in self._special:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        return plain.to_numpy(zero_copy_only=False)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = self._are_plain(words)
+        ids, counts = self._encode_plain(words.filter(pa.array(plain))) if plain.any() else _joined([])
+        others = self._tokenizer.encode_batch(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
         other_ids, other_counts = _joined([e.ids for e in others])
         ids, counts = np.concatenate([ids, other_ids]), np.concatenate([counts, other_counts])
         order = np.argsort(np.argsort(~plain, kind="stable"))  # where each word's ids went
@@ -134,12 +163,21 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each one has."""
-        if len(self._words) > REMEMBERED:
-            self._forget()
-        words = [self._words.numbers(t.replace("\n", " ").split(" ")) for t in texts]
-        ids, counts = self._words.of(np.concatenate([*words, np.zeros(0, np.int32)]))
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        return ids, np.diff(np.r_[0, np.cumsum(counts)][ends], prepend=0)
+        if len(self._pieces) > REMEMBERED:
+            self._pieces = RememberedIds(self._encode_pieces)
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        ids, counts = self._encode_words(numbered.dictionary)
+        found = pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(counts)], ids).take(numbered.indices)
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        stops = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy())]
+        return found.flatten().to_numpy(), np.diff(stops[ends], prepend=0)
+
+
+def _shares(ends: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of rows of about ``size`` bytes each, where the rows end at these bytes; a row isn't cut."""
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+    return starmap(slice, pairwise([*cuts, len(ends)]))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
@@ -169,11 +207,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             return pa.RecordBatch.from_pylist([row], pa.schema({"task": pa.int32(), "number": pa.int32(), "file": pa.string(), "documents": pa.int64(), "ids": pa.int64()}))
 
         for batch in batches:
-            keys, at = np.asarray(batch.column("key").fill_null(NO_KEY), np.int64), 0
-            for texts in text_lists(iter([batch.column("text")])):
-                ids, sizes = words.encode(texts)
-                held.append((np.insert(ids, np.cumsum(sizes), end_id), keys[at : at + len(texts)], sizes + 1))
-                at += len(texts)
+            keys, texts = np.asarray(batch.column("key").fill_null(NO_KEY), np.int64), batch.column("text")
+            for own in _shares(np.cumsum(pc.binary_length(texts)), SHARE):
+                ids, sizes = words.encode(texts[own].to_pylist())
+                held.append((np.insert(ids, np.cumsum(sizes), end_id), keys[own], sizes + 1))
                 if sum(len(h[0]) for h in held) >= FILE_IDS:
                     yield written()
                     held, number = [], number + 1
@@ -206,9 +243,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     keys, lengths = file.documents()
                     data = file.ids().astype("<u4").tobytes()
                 ends = np.cumsum(lengths)
-                cuts = np.flatnonzero(np.diff(4 * ends // BATCH, prepend=-1)).tolist()
-                for first, stop in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-                    own = slice(first, stop)
+                for own in _shares(4 * ends, BATCH):
                     starts = ends[own] - lengths[own]
                     ids = [data[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends[own].tolist(), strict=True)]
                     columns = [pa.array(keys[own], mask=keys[own] == NO_KEY), pa.array(starts + row["start"]), pa.array(ids, pa.binary())]

@@ -92,8 +92,8 @@ class TokenFile:
         for plane in reversed(range(self.planes)):
             bits = np.concatenate([self._read_bits(plane, b) for b in range(self._sizes.shape[1])] or [np.zeros(0, bool)])
             merged, zeros = np.empty_like(found), int(self._zeros[plane])
-            merged[~bits] = found[:zeros]
-            merged[bits] = found[zeros:] | np.uint32(1 << (self.planes - 1 - plane))
+            merged[np.flatnonzero(~bits)] = found[:zeros]
+            merged[np.flatnonzero(bits)] = found[zeros:] | np.uint32(1 << (self.planes - 1 - plane))
             found = merged
         return found
 

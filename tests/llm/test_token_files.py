@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import io
+import json
 import random
+import sys
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -41,6 +45,7 @@ def _texts() -> list[str | None]:
 
 def test_documents_read_back_as_the_library_encodes_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tokenfiles, "FILE_IDS", 1000)
+    monkeypatch.setattr(tokenfiles, "SHARE", 500)
     library = Tokenizer.from_file(tokenfiles.default_tokenizer())
     rows = [(i * 7 % 1009, t, "x") for i, t in enumerate(_texts())]
     rows += [(None, "no id", "x"), (5000, "twice", "x"), (5000, "twice", "x"), (5000, "other text", "x")]
@@ -73,6 +78,32 @@ def test_words_in_all_scripts_match_the_library():
     assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == [i for e in expected for i in e]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{Han}+|\p{L}+|[\p{N}]|[^\s\p{L}\p{N}]+", r"[\p{Han}]|[\p{L}]+|[^\s\p{L}]", r"\w+|[^\s\w]+", r"[^\s\P{L}]+|[^\s\p{L}]", r"[\p{L}\p{P}]+"])
+def test_other_patterns_of_pieces_match_the_library(pattern):
+    with open(tokenfiles.default_tokenizer(), encoding="utf-8") as file:
+        definition = json.load(file)
+    definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = pattern
+    library, own = Tokenizer.from_str(json.dumps(definition)), tokenfiles.WordTokenizer(json.dumps(definition))
+    texts = ["Tree-house [x]|y 12² ½", "İstanbul ȺȾ_a^b]", "日本語 tree日本", "", *map(chr, range(0x21, 0x7F))]
+    ids, sizes = own.encode(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == [i for e in expected for i in e]
+
+
+def test_new_words_of_known_pieces_need_no_calls_of_their_own():
+    with open(tokenfiles.default_tokenizer(), encoding="utf-8") as file:
+        own = tokenfiles.WordTokenizer(file.read())
+    parts = ["".join(p) for p in product("abcd", repeat=3)]
+    own.encode([" ".join(parts), "-"])
+    words, calls = ["-".join(p) for p in product(parts, repeat=2)], Counter()
+    sys.setprofile(lambda _frame, event, _arg: calls.update([event]))
+    try:
+        own.encode([" ".join(words)])
+    finally:
+        sys.setprofile(None)
+    assert calls.total() < len(words) / 2
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     files = tokenfiles.write_token_files(spark.createDataFrame([], DOCUMENTS), str(tmp_path))
     assert files.count() == 0 and tokenfiles.read_token_files(files).count() == 0
