code_churn: shuffle file texts whole instead of line by line

Symptom: code_churn shuffled twelve times the size of the table it read.
Evidence: every line of every version was a row that passed four shuffles (by version, by join key, by compared version). With 14,000 versions (7.7 MB of Parquet) the profiler counted 94 MB written and 94 MB read.
Fix: the text of a version is shuffled whole, by its own id and once more to the next version of the path. The two texts are cut into lines and compared where they meet, one pair at a time. Summing the lines with built-in aggregates instead shuffled as little, but took more memory for each task than before.
Effect: at 1 GB of input CPU 262 -> 213 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 281 -> 50 MB; at 6 GB of input CPU 733 -> 674 s, shuffle 6.21 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.01 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 471 -> 109 MB; with hot keys, at 1 GB of input CPU 227 -> 263 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 281 -> 50 MB.

@@ -9,10 +9,12 @@ merge so that a late, older version can never resurrect a deleted path.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.functions.lines import line_texts
 
@@ -65,24 +67,36 @@ def latest_snapshot_content(code_files: DataFrame) -> DataFrame:
     return code_files.join(winners, "file_id", "left_semi")
 
 
+@F.udf(T.StructType([T.StructField(name, T.LongType()) for name in ("added", "removed")]), useArrow=False)
+def line_changes(after: list[str], before: list[str]) -> tuple[int, int]:
+    """How many lines were added and removed, wherever they stand."""
+    new, old = Counter(after), Counter(before)
+    return (new - old).total(), (old - new).total()
+
+
 def code_churn(code_files: DataFrame) -> DataFrame:
     """Versions, added and removed lines per repository and month (UTC) of the commit.
 
-    A line counts once for its own version and once against the next version of
-    the same path.  What is left of the sum per version and line text was added
-    or removed, so versions needn't be laid side by side.
+    Every version's text travels whole: by its own id, and once more to the next
+    version of the same path.  There the two are cut into lines and compared, so
+    no line is shuffled by itself, and a path with many versions is as many
+    small groups.  Both sides of the union are dealt out by the id that they
+    are grouped by, so grouping moves nothing.
     """
     history = Window.partitionBy(*CODE_KEYS).orderBy(*CODE_ORDER)
     month = F.expr("CAST(date_trunc('MONTH', to_utc_timestamp(committed_at, current_timezone())) AS DATE)")
     versions = code_files.select("file_id", "repo", month.alias("month"), F.lead("file_id").over(history).alias("next_id"))
 
-    lines = code_files.select("file_id", F.explode(line_texts("content")).alias("line")).groupBy("file_id", "line").agg(F.count("*").alias("n"))
-    sides = F.inline(F.array(F.struct(F.col("file_id").alias("version"), "n"), F.struct(F.col("next_id").alias("version"), (-F.col("n")).alias("n"))))
-    changes = lines.join(versions.select("file_id", "next_id"), "file_id").select("line", sides).where("version IS NOT NULL")
-    changes = changes.groupBy("version", "line").agg(F.sum("n").alias("n")).groupBy(F.col("version").alias("file_id"))
-    changes = changes.agg(F.sum(F.greatest("n", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("removed"))
+    texts = code_files.where("content IS NOT NULL").select("file_id", "content").repartition("file_id")
+    texts = texts.join(versions.select("file_id", "next_id"), "file_id")
+    none = F.lit(None).cast("string")
+    own = texts.select("file_id", F.col("content").alias("after"), none.alias("before"))
+    earlier = texts.where("next_id IS NOT NULL").select(F.col("next_id").alias("file_id"), none.alias("after"), F.col("content").alias("before"))
+    pairs = own.union(earlier.repartition("file_id")).groupBy("file_id").agg(F.collect_list("after").alias("after"), F.collect_list("before").alias("before"))
+    after, before = (F.flatten(F.transform(side, line_texts)) for side in ("after", "before"))
+    changes = pairs.select("file_id", line_changes(after, before).alias("lines"))
     return versions.join(changes, "file_id", "left").groupBy("repo", "month").agg(
         F.count("*").alias("n_versions"),
-        F.coalesce(F.sum("added"), F.lit(0)).alias("lines_added"),
-        F.coalesce(F.sum("removed"), F.lit(0)).alias("lines_removed"),
+        F.coalesce(F.sum("lines.added"), F.lit(0)).alias("lines_added"),
+        F.coalesce(F.sum("lines.removed"), F.lit(0)).alias("lines_removed"),
     )

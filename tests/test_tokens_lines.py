@@ -169,6 +169,29 @@ def test_language_mix_and_churn(spark):
     assert {tuple(r) for r in mix} == {("r", "py", 3, 0.75), ("r", None, 1, 0.25)}
 
 
+def test_churn_with_repeated_ids_and_missing_values(spark):
+    rows = [
+        (1, "r", "a", "2025-01-01", "x\ny"),
+        (1, "r", "a", "2025-01-01", "x\ny"),  # the same row again
+        (2, "r", "a", "2025-02-01", "y"),
+        (3, None, None, None, "\ufeffp\n\n"),
+        (4, None, None, None, "p"),
+        (5, "r", "b", "2025-01-01", ""),
+        (None, "s", "c", "2025-01-01", "q"),
+        (6, "s", "c", "2025-01-02", "q"),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, repo string, path string, at string, content string").withColumn("committed_at", F.to_timestamp("at"))
+    churn = snapshots.code_churn(files).withColumn("month", F.col("month").cast("string"))
+    assert set(map(tuple, churn.collect())) == {("r", "2025-01-01", 3, 8, 0), ("r", "2025-02-01", 1, 0, 3), ("s", "2025-01-01", 2, 1, 0), (None, None, 2, 2, 1)}
+
+
+def test_churn_shuffles_texts_whole(spark, tables_tiny):
+    plan = plan_lines.code_churn(spark, tables_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+    # Each text moves by its own id and to the next version; grouping the two moves nothing.
+    assert plan.count("REPARTITION_BY_COL") == 3
+
+
 def _read_parts(folder):
     parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
     return b"".join(open(os.path.join(folder, p), "rb").read() for p in parts)
