contig_coverage: walk along blocks instead of their edges, with one shuffle less

Symptom: contig_coverage shuffled far more than its result needs: aligned blocks, then two edges for each block, then the same edges again.
Evidence: with 475,961 records (54 MB of Parquet) the profiler counted 38 MB written and read; 31 MB of it were edges, summed by position and then dealt out again by stretch.
Fix: contigs are joined before the first shuffle, blocks are summed up by the position where they begin, and a stretch is walked along once, adding what lies beyond the ends of earlier blocks. No block becomes two rows, and one shuffle is gone.
Effect: at 1 GB of input CPU 354 -> 230 s, shuffle 0.64 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 254 -> 120 MB; at 6 GB of input CPU 810 -> 532 s, shuffle 4.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1023 -> 336 MB; with hot keys, at 1 GB of input CPU 301 -> 236 s, shuffle 0.65 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 254 -> 120 MB.

@@ -35,9 +35,10 @@ def contig_coverage(reads: DataFrame, refs: DataFrame) -> DataFrame:
     """Records, covered positions and mean depth of every contig of every BAM file.
 
     Unmapped, secondary, failed and duplicate records don't count, nor do those
-    with a malformed CIGAR.  Coverage is worked out per stretch of WINDOW
-    positions, from how many aligned blocks start and end at each position, so
-    a crowded contig is many small groups.
+    with a malformed CIGAR.  Aligned blocks are first summed up by the position
+    where they begin; the longest of them covers what the others do.  Then each
+    stretch of WINDOW positions is walked along, and every block adds what lies
+    beyond the ends of those before it.  A crowded contig is many small groups.
     """
     contigs = refs.select("bam_file", "ref_index", "ref_name", "ref_length").distinct()
     counted = reads.where(~fl.any_bit(F.col("flag"), 0x704) & F.col("cigar").rlike(CIGAR_PATTERN))
@@ -48,20 +49,17 @@ def contig_coverage(reads: DataFrame, refs: DataFrame) -> DataFrame:
     advance = F.zip_with("op", "length", lambda op, n: length_under(ADVANCING, op, n))
     blocks = blocks.withColumn("skip", line_starts(advance)).select("bam_file", "ref_name", "pos", F.inline(F.arrays_zip("op", "length", "skip")))
     blocks = blocks.where(F.col("op").isin(*ALIGNED)).select("bam_file", "ref_name", (F.col("pos") + F.col("skip")).alias("first"), "length")
-    blocks = blocks.groupBy("bam_file", "ref_name", "first", "length").agg(F.count("*").alias("n")).join(contigs, ["bam_file", "ref_name"])
+    blocks = blocks.join(contigs, ["bam_file", "ref_name"])
     inside = blocks.withColumn("last", F.least(F.col("first") + F.col("length") - 1, "ref_length")).withColumn("first", F.greatest("first", F.lit(1)))
     inside = inside.where("first <= last").withColumn("stretch", F.explode(F.sequence(F.expr(f"first div {WINDOW}"), F.expr(f"last div {WINDOW}"))))
 
     begin = F.greatest("first", F.col("stretch") * WINDOW)
-    end = F.least("last", (F.col("stretch") + 1) * WINDOW - 1) + 1
-    edges = F.inline(F.array(F.struct(begin.alias("at"), F.col("n").alias("change")), F.struct(end.alias("at"), (-F.col("n")).alias("change"))))
-    stretch = ["bam_file", "ref_index", "stretch"]
-    changes = inside.select(*stretch, edges).groupBy(*stretch, "at").agg(F.sum("change").alias("change"))
-    along = Window.partitionBy(*stretch).orderBy("at")
-    steps = changes.withColumns({"depth": F.sum("change").over(along), "width": F.lead("at").over(along) - F.col("at")})
-    covered = steps.where("depth > 0").groupBy("bam_file", "ref_index").agg(
-        F.sum("width").alias("covered_bases"), F.sum(F.col("width") * F.col("depth")).alias("depth")
-    )
+    size = F.least("last", (F.col("stretch") + 1) * WINDOW - 1) - begin + 1
+    begins = inside.groupBy("bam_file", "ref_index", begin.alias("begin")).agg(F.max(size).alias("longest"), F.sum(size).alias("depth"))
+    before = Window.partitionBy("bam_file", "ref_index", F.expr(f"begin div {WINDOW}")).orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("begin") + F.col("longest")
+    added = F.greatest(end - F.greatest(F.max(end).over(before), "begin"), F.lit(0))
+    covered = begins.withColumn("added", added).groupBy("bam_file", "ref_index").agg(F.sum("added").alias("covered_bases"), F.sum("depth").alias("depth"))
     length, none = F.col("ref_length"), F.lit(0).cast("bigint")
     return contigs.join(records, ["bam_file", "ref_name"], "left").join(covered, ["bam_file", "ref_index"], "left").select(
         "bam_file",

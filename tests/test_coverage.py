@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyloom.operators import coverage, logs
@@ -28,6 +30,39 @@ def test_contig_coverage(spark):
     ]
 
 
+def test_coverage_of_overlaps_repeats_and_missing_values(spark):
+    rows = [
+        (1, "f", "a", 0, "c", None, "4M", None, None),  # without a position it covers the whole contig
+        (2, "f", "b", 0, "c", -2, "4M", None, None),
+        (3, "f", "c", 0, "d", 5, "3M2D3M", None, None),
+        (3, "f", "c", 0, "d", 5, "3M2D3M", None, None),
+        (4, "f", "d", 0, "d", 6, "9M", None, None),
+        (5, "f", "e", 0, "d", 5, "1M", None, None),
+        (6, "f", "f", 0, "d", 4, "99999999999999999999M", None, None),
+        (7, "f", "g", 0, "n", coverage.WINDOW - 6, "20M", None, None),
+        (8, None, "h", 0, "d", 6, "9M", None, None),
+        (9, "f", "i", 0, None, 6, "9M", None, None),
+    ]
+    contigs = [("f", 0, "c", 9), ("f", 0, "c", 9), ("f", 1, "d", 40), ("f", 2, "n", None), ("f", 3, "d", 12), ("g", 0, None, 5)]
+    refs = spark.createDataFrame(contigs, "bam_file string, ref_index int, ref_name string, ref_length int")
+    got = coverage.contig_coverage(spark.createDataFrame(rows, READS), refs).orderBy("bam_file", "ref_index").collect()
+    assert [tuple(r) for r in got] == [
+        ("f", 0, "c", 2, 9, 1.0, 10 / 9),
+        ("f", 1, "d", 5, 37, 37 / 40, 59 / 40),
+        ("f", 2, "n", 1, 20, None, None),
+        ("f", 3, "d", 5, 9, 9 / 12, 29 / 12),
+        ("g", 0, None, 0, 0, 0.0, 0.0),
+    ]
+
+
+def test_coverage_shuffles_each_block_twice(spark):
+    refs = spark.createDataFrame([("f", 0, "c", 9)], "bam_file string, ref_index int, ref_name string, ref_length int")
+    plan = coverage.contig_coverage(spark.createDataFrame([], READS), F.broadcast(refs))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    by_place = [keys for keys in shuffles if any(not key.startswith(("bam_file", "ref_")) for key in keys.split(", "))]
+    assert len(by_place) == 2  # by the position where blocks begin, then by stretch
+
+
 def test_base_quality_by_cycle(spark):
     rows = [
         (1, "f", "a", 0, None, 0, None, "ACn", "!#%"),  # qualities 0, 2, 4
