read_kmer_counts: count each small BAM file from its whole reads

Symptom: read_kmer_counts shuffled four times the size of the columns it reads, and spent most of its time in Python workers.
Evidence: every read was sent as 15 to 19 overlapping stretches, dealt out over 256 groups for each file, however small the file was. With 682,441 reads (70 MB of Parquet, 19 MB of it in the columns read) the profiler counted 73 MB written and read, and 1,705 CPU seconds a GB.
Fix: the reads of a file of up to about a million bases are shuffled as they are and counted in one group. Larger files, and hot ones, are still counted in many groups. Which files are large is found by a first pass over the reads; it sums up sizes by a hash of the file name, so the broadcast table has 65,536 rows at most, whatever the input.
Effect: at 1 GB of input CPU 1001 -> 360 s, shuffle 0.74 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.63 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 136 -> 185 MB; at 6 GB of input CPU 5349 -> 1383 s, shuffle 4.42 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 3.80 GB, longest task 48 -> 25 s, peak JVM execution memory of a task 103 -> 268 MB; with hot keys, at 1 GB of input CPU 1155 -> 432 s, shuffle 0.74 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.63 GB, longest task 61 -> 19 s, peak JVM execution memory of a task 136 -> 185 MB.

@@ -27,6 +27,8 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bases worked on at once, whatever the length of the reads.
 AT_ONCE = 1 << 20
+#: Sums that tell small files from large ones.
+SIZES = 1 << 16
 
 
 def _joined(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -67,6 +69,7 @@ def word_numbers(bases: pa.Array) -> pa.Array:
     return as_lists(found)
 
 
+WORDS = "bam_file string, number bigint, n bigint"
 PACKED = "bam_file string, part int, bases array<bigint>, words array<tinyint>, times array<bigint>"
 
 
@@ -126,19 +129,40 @@ def _summed(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return numbers[new], np.add.reduceat(counts[order], new)
 
 
-def _recurring(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of one file and group of parts that occur twice or more; holds each different word once."""
+def _recurring(file: pa.Scalar, words: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Words of one file that occur twice or more; holds each different word once."""
     found, waiting = [], 0
-    for batch in batches:
-        columns = [batch[name].flatten().to_numpy() for name in ("bases", "words", "times")]
-        for i in range(0, len(columns[0]), AT_ONCE):
-            found.append(_cut(*(column[i : i + AT_ONCE] for column in (columns[0].view(np.uint64), *columns[1:]))))
-            waiting += len(found[-1][0])
-            if waiting > max(AT_ONCE, len(found[0][0])):
-                found, waiting = [_summed(found)], 0
+    for numbers, counts in words:
+        found.append((numbers, counts))
+        waiting += len(numbers)
+        if waiting > max(AT_ONCE, len(found[0][0])):
+            found, waiting = [_summed(found)], 0
     numbers, counts = _summed(found)
     numbers, counts = numbers[counts > 1].view(np.int64), counts[counts > 1]
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(numbers), pa.string()), pa.array(numbers), pa.array(counts)], ["bam_file", "number", "n"])
+    return pa.RecordBatch.from_arrays([pa.array([file.as_py()] * len(numbers), pa.string()), pa.array(numbers), pa.array(counts)], ["bam_file", "number", "n"])
+
+
+def _in_stretches(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recurring words of one file and group of parts."""
+
+    def words() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            columns = [batch[name].flatten().to_numpy() for name in ("bases", "words", "times")]
+            for i in range(0, len(columns[0]), AT_ONCE):
+                yield _cut(*(column[i : i + AT_ONCE] for column in (columns[0].view(np.uint64), *columns[1:])))
+
+    yield _recurring(key[0], words())
+
+
+def _in_reads(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recurring words of one file, from all its reads."""
+
+    def words() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for text, places, _ in _joined(batch["bases"].to_pylist()):
+                yield either_strand(text, WORD)[places], np.ones(len(places), np.int64)
+
+    yield _recurring(key[0], words())
 
 
 def recurring_words(reads: DataFrame) -> DataFrame:
@@ -147,14 +171,23 @@ def recurring_words(reads: DataFrame) -> DataFrame:
     Secondary and supplementary records don't count.  Both strands of a word are
     one word; words with other letters than A, C, G and T are left out.
 
-    Neighbouring words overlap in all bases but one, so they travel together, as
-    the stretch of a read over which the smallest part stays the same, with two
-    bits for a base.  A word always has the same smallest part, so all its
-    occurrences in a file meet in one group, whichever strand was read.
+    The reads of a file of up to AT_ONCE bases meet in one group, as they are.
+    Larger files are counted in many groups.  Neighbouring words overlap in all
+    bases but one, so they travel together, as the stretch of a read over which
+    the smallest part stays the same, with two bits for a base.  A word always
+    has the same smallest part, so all its occurrences in a file meet in one
+    group, whichever strand was read.
+
+    Sizes are summed up by a hash of the file's name, so the table of large ones
+    has at most SIZES rows; a small file that shares a hash counts as large.
     """
-    counted = reads.where(~fl.any_bit(F.col("flag"), fl.SECONDARY | fl.SUPPLEMENTARY))
-    clean = counted.select("bam_file", F.explode(F.regexp_extract_all(F.upper("seq"), F.lit(f"[ACGT]{{{WORD},}}"), 0)).alias("bases"))
-    packed = clean.select("bam_file", "bases", stretches("bases").alias("at")).mapInArrow(_packed, PACKED)
-    words = packed.groupBy("bam_file", "part").applyInArrow(_recurring, "bam_file string, number bigint, n bigint")
+    size_id = F.pmod(F.xxhash64("bam_file"), F.lit(SIZES)).alias("size_id")
+    counted = reads.where(~fl.any_bit(F.col("flag"), fl.SECONDARY | fl.SUPPLEMENTARY)).select("bam_file", "seq", size_id)
+    large = F.broadcast(counted.groupBy("size_id").agg(F.sum(F.length("seq")).alias("size")).where(F.col("size") > AT_ONCE))
+
+    clean = "bam_file", F.explode(F.regexp_extract_all(F.upper("seq"), F.lit(f"[ACGT]{{{WORD},}}"), 0)).alias("bases")
+    whole = counted.join(large, "size_id", "left_anti").select(*clean)
+    packed = counted.join(large, "size_id", "left_semi").select(*clean).select("bam_file", "bases", stretches("bases").alias("at")).mapInArrow(_packed, PACKED)
+    words = whole.groupBy("bam_file").applyInArrow(_in_reads, WORDS).union(packed.groupBy("bam_file", "part").applyInArrow(_in_stretches, WORDS))
     digits = F.lpad(F.conv(F.col("number").cast("string"), 10, 4), WORD, "0")
     return words.select("bam_file", F.translate(digits, "0123", "ACGT").alias("kmer"), "n")

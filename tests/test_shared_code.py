@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -132,7 +133,9 @@ def test_packed_reads_are_small_and_keep_every_word():
     assert [len(x) for x in kmers._packed(iter([reads[:0]]))] == [0]
 
 
-def test_recurring_words_match_every_word_cut(spark):
+@pytest.mark.parametrize("at_once", [1 << 20, 3_000, 100])  # all files are small, one is large, most are
+def test_recurring_words_match_every_word_cut(spark, monkeypatch, at_once):
+    monkeypatch.setattr(kmers, "AT_ONCE", at_once)
     r = random.Random(7)
     swap = str.maketrans("ACGT", "TGCA")
     genome = "".join(r.choices("ACGT", k=300)) + "A" * 60 + "ACGT" * 12
@@ -142,7 +145,7 @@ def test_recurring_words_match_every_word_cut(spark):
         bases = genome[at : at + r.choice([20, 21, 22, 60, 100])]
         bases = "".join(r.choice("ACGTN") if r.random() < 0.01 else x for x in bases)
         bases = bases.translate(swap)[::-1] if r.random() < 0.5 else bases
-        rows.append((r.choice("fg"), r.choice([0, 4, 16, 0x200, 0x400, 0x100, 0x800]), r.choice([bases, bases.lower()])))
+        rows.append((r.choice(["f", "f", "f", "g", None]), r.choice([0, 4, 16, 0x200, 0x400, 0x100, 0x800]), r.choice([bases, bases.lower()])))
     rows += [("f", 0, None), ("f", 0, ""), ("h", 0, "N" * 40)]
     words = Counter()
     for file, flag, bases in rows:
@@ -154,3 +157,9 @@ def test_recurring_words_match_every_word_cut(spark):
     expected = {key: n for key, n in words.items() if n > 1}
     assert {(x.bam_file, x.kmer): x.n for x in found} == expected
     assert len(found) == len(expected) > 100
+
+
+def test_reads_of_small_files_are_shuffled_whole(spark):
+    reads = spark.createDataFrame([("f", 0, "ACGT" * 9)], "bam_file string, flag int, seq string")
+    plan = kmers.recurring_words(reads)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(bam_file#\d+, \d+\)", plan)
